@@ -19,11 +19,12 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ratelens.functions.columns import col
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def standardize_text(values: pd.Series) -> pd.Series:
     """NFC form, trimmed, inner white-space runs collapsed to one space; NULL stays NULL."""
     return values.str.normalize("NFC").str.strip().str.replace(r"\s+", " ", regex=True)
