@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from ratelens.functions.columns import col
 from ratelens.operators.cleaning import (
@@ -169,9 +170,12 @@ def validate_rates(df: DataFrame, out: str) -> DataFrame:
 
     Returns ``(rule, n_rows)`` for every rule, counted from the quarantine.
     """
-    flagged = rate_rule_flags(df)
-    flagged.where(F.size("rules") > 0).write.mode("overwrite").parquet(f"{out}/quarantine")
-    flagged.where(F.size("rules") == 0).drop("rules").write.mode("overwrite").parquet(f"{out}/passed")
+    flagged = rate_rule_flags(df).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        flagged.where(F.size("rules") > 0).write.mode("overwrite").parquet(f"{out}/quarantine")
+        flagged.where(F.size("rules") == 0).drop("rules").write.mode("overwrite").parquet(f"{out}/passed")
+    finally:
+        flagged.unpersist()
     quarantine = df.sparkSession.read.parquet(f"{out}/quarantine")
     return rule_counts(quarantine, VALIDATION_RULES)
 
