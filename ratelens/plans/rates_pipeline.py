@@ -21,7 +21,7 @@ from ratelens.operators.cleaning import (
     lookup_key,
     rule_counts,
     rule_flags,
-    standardize_text,
+    standardize_columns,
 )
 from ratelens.session import work_dir
 from ratelens.sources.store import merge_latest
@@ -46,12 +46,12 @@ def clean_rates(rates: DataFrame, diseases: DataFrame, population: DataFrame) ->
     becomes Female, Male or Total, else NULL. NaN Rate becomes NULL. Republished
     cells stay separate rows.
     """
-    std = rates.select(
-        standardize_text(col("Jurisdiction")).alias("Jurisdiction"),
-        standardize_text(col("Disease")).alias("Disease"),
-        standardize_text(col("County")).alias("County"),
+    std = standardize_columns(rates.select(*RATE_COLUMNS), ["Jurisdiction", "Disease", "County", "Sex"]).select(
+        "Jurisdiction",
+        "Disease",
+        "County",
         "Year",
-        canonical_sex(standardize_text(col("Sex"))).alias("Sex"),
+        canonical_sex(col("Sex")).alias("Sex"),
         "Cases",
         "Population",
         F.nanvl(col("Rate"), F.lit(None).cast("double")).alias("Rate"),
@@ -62,13 +62,16 @@ def clean_rates(rates: DataFrame, diseases: DataFrame, population: DataFrame) ->
     aliases = F.broadcast(
         disease_aliases(diseases).select("__alias_key", F.col("disease").alias("__canon_disease"))
     )
+    pop_counties = population.select("Jurisdiction", "County").distinct()
     counties = (
-        population.select("Jurisdiction", "County")
-        .distinct()
+        standardize_columns(
+            pop_counties.select("Jurisdiction", "County", col("County").alias("__canon_county")),
+            ["Jurisdiction", "County"],
+        )
         .select(
-            standardize_text(col("Jurisdiction")).alias("__cj"),
-            lookup_key(standardize_text(col("County"))).alias("__county_key"),
-            col("County").alias("__canon_county"),
+            col("Jurisdiction").alias("__cj"),
+            lookup_key(col("County")).alias("__county_key"),
+            "__canon_county",
         )
         .groupBy("__cj", "__county_key")
         .agg(F.min("__canon_county").alias("__canon_county"))
