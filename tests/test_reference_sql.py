@@ -4,21 +4,27 @@ from __future__ import annotations
 
 import pytest
 
-from ratelens.plans import exploration
+from ratelens.plans import advanced, case_reports, exploration, rates_pipeline, reports
 from ratelens.plans.reference_sql import reference_sql
 from tests.frames import assert_same, duckdb_result
 
 SQL = reference_sql()
-NAMES = sorted(n for n in SQL if hasattr(exploration, n))
+MODULES = (exploration, rates_pipeline, case_reports, reports, advanced)
+JOBS = {n: getattr(m, n) for n in SQL for m in MODULES if hasattr(m, n)}
+NAMES = sorted(JOBS)
+
+
+def test_every_reference_sql_has_a_job():
+    assert set(SQL) == set(JOBS)
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, sf001, name):
-    actual = getattr(exploration, name)(spark, sf001).toPandas()
+    actual = JOBS[name](spark, sf001).toPandas()
     assert_same(actual, duckdb_result(sf001, SQL[name]))
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql_on_odd_tables(spark, odd, name):
-    actual = getattr(exploration, name)(spark, odd).toPandas()
+    actual = JOBS[name](spark, odd).toPandas()
     assert_same(actual, duckdb_result(odd, SQL[name]))
