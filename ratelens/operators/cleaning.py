@@ -30,24 +30,35 @@ def standardize_text(values: pd.Series) -> pd.Series:
     return values.str.normalize("NFC").str.strip().str.replace(r"\s+", " ", regex=True)
 
 
-def standardize_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+# Largest mapping of distinct text values that is broadcast; beyond it text is standardized row by row.
+MAX_BROADCAST_VALUES = 2_000_000
+
+
+def standardize_columns(
+    df: DataFrame, cols: Sequence[str], max_broadcast: int = MAX_BROADCAST_VALUES
+) -> DataFrame:
     """Standardize text columns through their distinct values instead of every row.
 
     Text columns hold few distinct values next to the number of rows, so the
     Python work runs once per distinct value: the values of all the columns are
-    folded into one small mapping table, which is joined back per column
-    (adaptive execution broadcasts it once its size is known).
+    folded into one mapping table, checkpointed to the shared checkpoint
+    folder and counted; when it has at most
+    ``max_broadcast`` rows, broadcast and joined back per column without a
+    shuffle of the rows. A larger mapping falls back to standardizing every row.
     """
+    cols = list(cols)
     values = (
         df.select(F.explode(F.array(*[col(c) for c in cols])).alias("__raw"))
         .where(F.col("__raw").isNotNull())
         .distinct()
     )
-    mapping = values.select("__raw", standardize_text(F.col("__raw")).alias("__std"))
+    mapping = values.select("__raw", standardize_text(F.col("__raw")).alias("__std")).checkpoint()
+    if mapping.count() > max_broadcast:
+        return df.select(*[standardize_text(col(c)).alias(c) if c in cols else col(c) for c in df.columns])
     out = df
     for i, c in enumerate(cols):
         m = mapping.select(F.col("__raw").alias(f"__raw{i}"), F.col("__std").alias(f"__std{i}"))
-        out = out.join(m, col(c) == F.col(f"__raw{i}"), "left").drop(f"__raw{i}")
+        out = out.join(F.broadcast(m), col(c) == F.col(f"__raw{i}"), "left").drop(f"__raw{i}")
     return out.select(
         *[F.col(f"__std{cols.index(c)}").alias(c) if c in cols else col(c) for c in df.columns]
     )

@@ -23,7 +23,7 @@ from ratelens.operators.cleaning import (
     rule_flags,
     standardize_columns,
 )
-from ratelens.session import work_dir
+from ratelens.session import shared_dir, work_dir
 from ratelens.sources.store import merge_latest
 from ratelens.sources.tables import DISEASES, POPULATION, RATE_TABLE, read_table
 
@@ -40,12 +40,16 @@ AS_OF = dt.datetime(2012, 1, 1)
 def clean_rates(rates: DataFrame, diseases: DataFrame, population: DataFrame) -> DataFrame:
     """Standardize text and missing values, map spellings to canonical names, drop exact repeats.
 
+    Building the plan runs one small job: the distinct text values are
+    standardized and counted so the mapping can be broadcast safely.
+
     Disease becomes the dictionary name whose name or alias equals it ignoring
     case; County becomes the population table's spelling within the same
     Jurisdiction, matched ignoring case after the same standardization; Sex
     becomes Female, Male or Total, else NULL. NaN Rate becomes NULL. Republished
     cells stay separate rows.
     """
+    shared_dir(rates.sparkSession)
     std = standardize_columns(rates.select(*RATE_COLUMNS), ["Jurisdiction", "Disease", "County", "Sex"]).select(
         "Jurisdiction",
         "Disease",
