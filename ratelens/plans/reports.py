@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,18 +39,26 @@ EXPLORATION_RESULTS: tuple[tuple[str, Callable[[DataFrame], DataFrame]], ...] =
 )
 
 
-def write_exploration(df: DataFrame, out: str) -> DataFrame:
+def write_exploration(df: DataFrame, out: str, parallel: int = 4) -> DataFrame:
     """Write every exploration result table under ``out`` and return ``(result, n_rows)``.
 
-    Each result is written with overwrite, so a rerun replaces the report; the
-    returned index counts the rows of the written tables.
+    The result tables are independent jobs, so up to ``parallel`` of them are
+    submitted at once from separate threads and share the cluster. Each is
+    written with overwrite, so a rerun replaces the report; the returned index
+    counts the rows of the written tables.
     """
     spark = df.sparkSession
+
+    def write(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> str:
+        name, build = item
+        build(df).write.mode("overwrite").parquet(f"{out}/{name}")
+        return name
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, EXPLORATION_RESULTS))
     index = None
-    for name, build in EXPLORATION_RESULTS:
-        path = f"{out}/{name}"
-        build(df).write.mode("overwrite").parquet(path)
-        count = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
+    for name, _ in EXPLORATION_RESULTS:
+        count = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("n_rows"))
         row = count.select(F.lit(name).alias("result"), "n_rows")
         index = row if index is None else index.unionByName(row)
     return index
