@@ -31,20 +31,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ratel
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; set one only for a local session."""
+    """The shared folder named by ``spark.checkpoint.dir``; a local session without it gets a temporary one."""
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="ratelens-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not context.getCheckpointDir():
+        if not configured and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ratelens-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def work_dir(spark: SparkSession, job: str, source: str) -> str:
