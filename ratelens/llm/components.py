@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Edges from a node to itself, edges with a null and repeated edges change
     nothing; nodes that have no others do not appear.
     """
-    edges = edges.select("a", "b").where("a != b").distinct()
+    edges = written(edges.select("a", "b").where("a != b").distinct(), "edges")
     before = None
     while True:
         edges = written(_star(_star(edges, larger=True), larger=False), "stars")

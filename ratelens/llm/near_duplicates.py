@@ -85,8 +85,8 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _bands(found: np.ndarray, rows: int) -> np.ndarray:
-    """One 64-bit key for each band of each signature."""
-    keys = np.zeros((len(found), HASHES // rows), np.uint64)
+    """One 64-bit key for each band of each signature; the band's number is part of it."""
+    keys = np.tile(np.arange(HASHES // rows, dtype=np.uint64), (len(found), 1))
     for i in range(rows):
         keys = mix(keys + found[:, i : rows * keys.shape[1] : rows]) + np.uint64(1)
     return keys
@@ -117,9 +117,9 @@ def summarize(documents: DataFrame, width: int, threshold: float) -> DataFrame:
 
 def candidate_clusters(firsts: DataFrame) -> DataFrame:
     """``(id, cluster)`` of the documents that share a band with another, directly or through others."""
-    bands = firsts.select("id", F.posexplode("bands").alias("band", "key"))
-    shared = bands.groupBy("band", "key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
-    edges = bands.join(shared, ["band", "key"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
+    bands = firsts.select("id", F.explode("bands").alias("key"))
+    shared = bands.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
+    edges = bands.join(shared.hint("merge"), "key").select(F.col("id").alias("a"), F.col("first").alias("b"))
     return connected_components(edges).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
 
 
@@ -191,7 +191,8 @@ def verified_links(documents: DataFrame, clusters: DataFrame, width: int, thresh
     others = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = others.select("id", "cluster", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     key = ["cluster", "low", "high"]
-    rows = documents.select("id", "text").join(placed, "id").repartition(*key).sortWithinPartitions(*key)
+    # The clusters grow with the corpus, so the texts are joined to them by a shuffle at every size.
+    rows = documents.select("id", "text").join(placed.hint("merge"), "id").repartition(*key).sortWithinPartitions(*key)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(group: pa.Table) -> pa.RecordBatch:
