@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.llm.byte_level import DEFAULT_FILE, pre_tokens, read_vocabulary, special_splitter, tokenizer_file
+from ratelens.llm.slices import slices
 from ratelens.sources.tables import read_table
 
-#: Characters of text that are split at a time, and pre-tokens that a worker remembers.
-SLICE_CHARS = 2_000_000
+#: Pre-tokens that a worker remembers.
 MAX_REMEMBERED = 500_000
 
 #: Symbols that stand for no token, and the rank of a pair that never merges.
@@ -107,12 +107,11 @@ class PairIndexEncoder:
         new = [p for p in pieces if p not in self._known]
         self._known.update(zip(new, self.merge_all(new)))
 
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each text; special tokens spelled out in a text become their own id."""
         split: list[list[str]] = []
         wanted: set[str] = set()
         for text in texts:
-            text = text or ""
             if any(s in text for s in self._special):
                 parts = self._splitter.split(text)
                 pieces = list(chain.from_iterable([p] if i % 2 else pre_tokens(p) for i, p in enumerate(parts)))
@@ -122,7 +121,9 @@ class PairIndexEncoder:
                 wanted.update(pieces)
             split.append(pieces)
         self._remember(wanted)
-        known = self._known | {s: (i,) for s, i in self._special.items()} if any(map(self._special.keys().__contains__, chain.from_iterable(split))) else self._known
+        known = self._known
+        if special := self._special.keys() & set(chain.from_iterable(split)):
+            known = known | {s: (self._special[s],) for s in special}
         for pieces in split:
             yield np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), np.int32)
 
@@ -135,20 +136,6 @@ def encoder(path: str) -> PairIndexEncoder:
     return PairIndexEncoder(path)
 
 
-def slices(texts: pa.Array, chars: int = SLICE_CHARS) -> Iterator[list[str | None]]:
-    """The texts in lists of about ``chars`` characters; a longer text is alone in its list."""
-    held, size = [], 0
-    for text in texts:
-        text = text.as_py()
-        if held and size + len(text or "") > chars:
-            yield held
-            held, size = [], 0
-        held.append(text)
-        size += len(text or "")
-    if held:
-        yield held
-
-
 def encode(text: Column, path: str | None = None) -> Column:
     """Token ids of a text column as ARRAY<INT>; a null text gives an empty array."""
     file = tokenizer_file(path, DEFAULT_FILE)

@@ -20,15 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.llm.byte_level import tokenizer_file
+from ratelens.llm.slices import slices
 from ratelens.sources.tables import read_table
 
 WORD_FILE = "word_bpe_49k.json"
 CONTEXT = 2048
 END_ID = 1
 BYTES_PER_ID = 4
-#: Pieces whose ids a worker remembers, new ones that are gathered first, and those given to the tokenizer at once.
+#: Pieces whose ids a worker remembers, and those given to the tokenizer at once.
 MAX_REMEMBERED = 500_000
-SLICE_WORDS = 200_000
 PIECES_A_CALL = 500
 
 
@@ -76,22 +76,15 @@ class WordEncoder:
             ends = BYTES_PER_ID * np.searchsorted(found.word_ids, np.arange(len(line)), "right")
             self._known.update(zip(line, (ids[a:b] for a, b in zip([0, *ends], ends))))
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        out, held, pieces, words = [], [], set(), set()
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split, pieces, words = [], set(), set()
         for text in texts:
-            text = text.as_py() or ""
             if _OTHER_LETTERS.search(text) or any(s in text for s in self._special):
-                held.append(text.replace("\n", " ").split(" "))
-                words.update(held[-1])
+                split.append(text.replace("\n", " ").split(" "))
+                words.update(split[-1])
             else:
-                held.append(_PIECES.findall(text.lower()))
-                pieces.update(held[-1])
-            if len(pieces) + len(words) > SLICE_WORDS:
-                out += self._joined(held, pieces, words)
-                held, pieces, words = [], set(), set()
-        return out + self._joined(held, pieces, words)
-
-    def _joined(self, split: list[list[str]], pieces: set[str], words: set[str]) -> list[bytes]:
+                split.append(_PIECES.findall(text.lower()))
+                pieces.update(split[-1])
         self._remember(pieces, words)
         return [b"".join(map(self._known.__getitem__, text)) for text in split]
 
@@ -108,7 +101,7 @@ def token_bytes(text: Column, path: str | None = None, end_id: int = END_ID) ->
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array([ids + end for ids in word_encoder(file).encode(texts)], pa.binary())
+        return pa.array([ids + end for part in slices(texts) for ids in word_encoder(file).encode(part)], pa.binary())
 
     return encoded(text)
 
