@@ -137,7 +137,11 @@ def encoder(path: str) -> PairIndexEncoder:
 
 
 def encode(text: Column, path: str | None = None) -> Column:
-    """Token ids of a text column as ARRAY<INT>; a null text gives an empty array."""
+    """Token ids of a text column as ARRAY<INT>; a null text gives an empty array.
+
+    Declared nondeterministic, which it is not, so that a plan which uses the ids
+    several times encodes once.
+    """
     file = tokenizer_file(path, DEFAULT_FILE)
 
     @F.arrow_udf("array<int>")
@@ -146,7 +150,7 @@ def encode(text: Column, path: str | None = None) -> Column:
         ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
 
-    return ids(text)
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, path: str | None = None) -> Column:

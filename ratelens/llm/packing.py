@@ -95,7 +95,10 @@ def word_encoder(path: str) -> WordEncoder:
 
 
 def token_bytes(text: Column, path: str | None = None, end_id: int = END_ID) -> Column:
-    """A text's token ids, then ``end_id``, as BINARY: 4 bytes for each id. A null text has only ``end_id``."""
+    """A text's token ids, then ``end_id``, as BINARY: 4 bytes for each id. A null text has only ``end_id``.
+
+    Declared nondeterministic, which it is not, so that a plan encodes once.
+    """
     file = tokenizer_file(path, WORD_FILE)
     end = np.array([end_id], "<u4").tobytes()
 
@@ -103,7 +106,7 @@ def token_bytes(text: Column, path: str | None = None, end_id: int = END_ID) ->
     def encoded(texts: pa.Array) -> pa.Array:
         return pa.array([ids + end for part in slices(texts) for ids in word_encoder(file).encode(part)], pa.binary())
 
-    return encoded(text)
+    return encoded.asNondeterministic()(text)
 
 
 def pack(documents: DataFrame, tokens: str = "tokens", context: int = CONTEXT) -> DataFrame:
