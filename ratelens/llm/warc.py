@@ -24,7 +24,7 @@ from pyspark.sql.datasource import (
     StringStartsWith,
 )
 
-from ratelens.llm.scratch import scratch_path
+from ratelens.llm.scratch import scratch_path, written
 from ratelens.sources.tables import read_table
 
 #: Equal payloads from this size on are stored once.
@@ -54,8 +54,10 @@ def write_archive(pages: DataFrame, path: str) -> None:
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("digest"), F.octet_length(html).alias("size"))
-    shared = pages.where(F.col("size") >= LEAST_REVISIT_BYTES).groupBy("digest").agg(F.max("page_id").alias("stored"))
-    pages = pages.join(shared, "digest", "left")
+    copies = pages.where(F.col("size") >= LEAST_REVISIT_BYTES).groupBy("digest")
+    shared = copies.agg(F.min("page_id").alias("first"), F.max("page_id").alias("stored")).where("first != stored")
+    # Few payloads are shared. Once their number is known, the join can often leave the pages where they are.
+    pages = pages.join(written(shared.select("digest", "stored"), "shared-payloads"), "digest", "left")
     revisit = F.coalesce(F.col("page_id") != F.col("stored"), F.lit(False))
     header = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     page = lambda number: F.concat(F.lit("<urn:page:"), F.coalesce(number.cast("string"), F.lit("")), F.lit(">"))
