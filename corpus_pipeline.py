@@ -17,7 +17,7 @@ from ratelens.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are too short or repeat themselves, and those of hosts where most documents do."""
-    return quality.judge(docs).where("kept").select(*docs.columns)
+    return quality.judge(quality.with_text_counts(docs)).where("kept").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

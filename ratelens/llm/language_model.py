@@ -34,6 +34,7 @@ CLASSES = 1 + FREQUENT + TAILS
 FEATURES = 2048
 ROUNDS = 3
 MINIBATCH = 4096
+PART_TOKENS = 500_000
 RATE = 0.1
 SMOOTHING = 0.5
 
@@ -48,25 +49,28 @@ def code_blocks(documents: DataFrame) -> DataFrame:
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, tails, lengths = [], [], []
+            parts, lengths = [], []
             for _, words in hashed_words(batch["text"]):
-                hashes.append(np.insert(words.hashes, words.bounds[1:], END))
-                tails.append(np.insert(words.endings, words.bounds[1:], 0))
+                tails = np.insert(words.endings, words.bounds[1:], 0)
+                found, first, tokens = np.unique(np.insert(words.hashes, words.bounds[1:], END), return_index=True, return_inverse=True)
+                parts.append((found, tails[first], tokens.astype(np.uint32)))
                 lengths.append(np.diff(words.bounds) + 1)
-            if not hashes:
+            if not parts:
                 continue
             lengths = np.concatenate(lengths)
             held_out = batch["held_out"].to_numpy(zero_copy_only=False)
-            words, first, tokens = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+            words, first, number = np.unique(np.concatenate([p[0] for p in parts]), return_index=True, return_inverse=True)
+            at = np.cumsum([0, *(len(p[0]) for p in parts)])
+            tokens = np.concatenate([number[a : a + len(p[0])].astype(np.uint32)[p[2]] for a, p in zip(at, parts)])
             trained = np.bincount(tokens[np.repeat(~held_out, lengths)], minlength=len(words))
-            tail = mix(np.concatenate(tails)[first].astype(np.uint64)) % np.uint64(TAILS)
+            tail = mix(np.concatenate([p[1] for p in parts])[first].astype(np.uint64)) % np.uint64(TAILS)
             one = lambda values, kind: pa.array([values], pa.list_(kind))
             yield pa.record_batch(
                 {
                     "ids": pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch["id"]),
                     "held_out": one(held_out, pa.bool_()),
                     "lengths": one(lengths.astype(np.int32), pa.int32()),
-                    "tokens": pa.array([tokens.astype("<u4").tobytes()], pa.binary()),
+                    "tokens": pa.array([tokens.astype("<u4", copy=False).tobytes()], pa.binary()),
                     "words": one(words.view(np.int64), pa.int64()),
                     "tails": one(tail.astype(np.int32), pa.int32()),
                     "trained": one(trained.astype(np.int32), pa.int32()),
@@ -125,14 +129,14 @@ def features(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     second = starts[starts + 1 < len(words)] + 1
     before[second] = END
     kinds = (mix(last), mix(mix(last) + before), mix(before + np.uint64(1)))
-    return np.stack([(k % np.uint64(FEATURES)).astype(np.int64) + i * FEATURES for i, k in enumerate(kinds)])
+    return np.stack([(k % np.uint64(FEATURES)).astype(np.uint16) for k in kinds])
 
 
 def class_chances(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
     """Softmax over the classes for each token; the last row of ``weights`` is the bias."""
     scores = weights[found[0]]
-    scores += weights[found[1]]
-    scores += weights[found[2]]
+    scores += weights[FEATURES : 2 * FEATURES][found[1]]
+    scores += weights[2 * FEATURES :][found[2]]
     scores += weights[-1]
     scores -= scores.max(1, keepdims=True)
     np.exp(scores, out=scores)
@@ -140,27 +144,43 @@ def class_chances(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
     return scores
 
 
-def step_through(weights: np.ndarray, found: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Weights after adaptive gradient steps over the tokens in order."""
-    weights, seen = weights.copy(), np.ones(len(weights), np.float32)
+def step_through(weights: np.ndarray, seen: np.ndarray, found: np.ndarray, classes: np.ndarray) -> None:
+    """Adaptive gradient steps over the tokens in order; changes ``weights`` and their squared slopes ``seen``."""
     for at in range(0, len(classes), MINIBATCH):
         part, right = found[:, at : at + MINIBATCH], classes[at : at + MINIBATCH]
         slope = class_chances(weights, part)
         slope[np.arange(len(right)), right] -= 1
-        for kind in part:
+        for i, kind in enumerate(part):
             order = np.argsort(kind, kind="stable")
-            rows, first = np.unique(kind[order], return_index=True)
+            kind = kind[order]
+            first = np.flatnonzero(np.r_[True, kind[1:] != kind[:-1]])
+            rows = kind[first].astype(np.int64) + i * FEATURES
             total = np.add.reduceat(slope[order], first, axis=0)
             seen[rows] += np.einsum("ij,ij->i", total, total)
-            weights[rows] -= RATE * total / np.sqrt(seen[rows])[:, None]
-    return weights
+            weights[rows] -= total * (RATE / np.sqrt(seen[rows]))[:, None]
+
+
+class Block:
+    """A block's vocabulary, and its texts in parts of about PART_TOKENS tokens."""
 
+    def __init__(self, row: dict, classes: Classes):
+        self.tokens = np.frombuffer(row["tokens"].as_py(), "<u4")
+        self.lengths = row["lengths"].values.to_numpy()
+        self.words = row["words"].values.to_numpy().view(np.uint64)
+        self.classes = classes.of(self.words, row["tails"].values.to_numpy())
 
-def _block(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of a block's tokens, their numbers in its vocabulary, and where its texts start."""
-    tokens = np.frombuffer(row["tokens"].as_py(), "<u4")
-    lengths = row["lengths"].values.to_numpy()
-    return row["words"].values.to_numpy().view(np.uint64)[tokens], tokens, np.cumsum(lengths) - lengths
+    def parts(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For some of the texts: word numbers of their tokens, features, and where each text starts."""
+        ends = np.cumsum(self.lengths)
+        held, size = [], 0
+        for i in chosen:
+            held.append(i)
+            size += self.lengths[i]
+            if size >= PART_TOKENS or i == chosen[-1]:
+                tokens = np.concatenate([self.tokens[ends[j] - self.lengths[j] : ends[j]] for j in held])
+                starts = np.cumsum(self.lengths[held]) - self.lengths[held]
+                yield tokens, features(self.words[tokens], starts), starts
+                held, size = [], 0
 
 
 def train(blocks: DataFrame, classes: Classes) -> np.ndarray:
@@ -174,13 +194,12 @@ def train(blocks: DataFrame, classes: Classes) -> np.ndarray:
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for i in range(len(batch)):
-                    row = {c: batch[c][i] for c in batch.schema.names}
-                    words, tokens, starts = _block(row)
-                    held_out, lengths = np.array(row["held_out"].as_py()), row["lengths"].values.to_numpy()
-                    mine = np.repeat(~held_out & (np.arange(len(starts)) % ROUNDS == turn), lengths)
-                    of = classes.of(row["words"].values.to_numpy().view(np.uint64), row["tails"].values.to_numpy())[tokens]
-                    before = shared.value
-                    change = step_through(before, features(words, starts)[:, mine], of[mine]) - before
+                    block = Block({c: batch[c][i] for c in batch.schema.names}, classes)
+                    held_out = batch["held_out"][i].values.to_numpy(zero_copy_only=False)
+                    learned, seen = shared.value.copy(), np.ones(len(shared.value), np.float32)
+                    for tokens, found, _ in block.parts(np.flatnonzero(~held_out & (np.arange(len(held_out)) % ROUNDS == turn))):
+                        step_through(learned, seen, found, block.classes[tokens])
+                    change = learned - shared.value
                     moved = np.flatnonzero(change.any(1))
                     values = pa.array(change[moved].ravel())
                     yield pa.record_batch(
@@ -215,28 +234,30 @@ def score_texts(documents: DataFrame, key: str = "doc_id") -> DataFrame:
 
     def score(block: pa.Table, counted: pa.Table) -> pa.Table:
         row = {c: block[c][0] for c in block.column_names}
-        words, tokens, starts = _block(row)
-        count = np.zeros(len(row["words"].values))
+        coded = Block(row, classes)
+        count, of = np.zeros(len(coded.words)), coded.classes
         count[counted["position"].to_numpy()] = counted["count"].to_numpy()
-        of = classes.of(row["words"].values.to_numpy().view(np.uint64), row["tails"].values.to_numpy())
         base = np.log10((count + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
         share = np.log10((count + SMOOTHING) / (classes.tokens + SMOOTHING * (classes.words + 1))[of])
         share[of <= FREQUENT] = 0  # the only word of its class
-        found, model = features(words, starts), share[tokens]
-        for at in range(0, len(tokens), MINIBATCH):
-            part = slice(at, at + MINIBATCH)
-            chances = class_chances(weights.value, found[:, part])
-            model[part] += np.log10(np.maximum(chances[np.arange(len(chances)), of[tokens[part]]], 1e-30))
-        sums = lambda values: pa.array(np.add.reduceat(values, starts))
+        sums = []
+        for tokens, found, starts in coded.parts(np.arange(len(coded.lengths))):
+            model = share[tokens]
+            for at in range(0, len(tokens), MINIBATCH):
+                part = slice(at, at + MINIBATCH)
+                chances = class_chances(weights.value, found[:, part])
+                model[part] += np.log10(np.maximum(chances[np.arange(len(chances)), of[tokens[part]]], 1e-30))
+            sums.append([np.add.reduceat(values, starts) for values in ((count[tokens] > 0).astype(np.int64), base[tokens], model)])
+        known, base_score, scores = (np.concatenate(x) for x in zip(*sums))
         return pa.table(
             {
                 "id": row["ids"].values,
                 "held_out": row["held_out"].values,
                 "n_tokens": row["lengths"].values.cast(pa.int64()),
-                "n_known": sums((count > 0).astype(np.int64)[tokens]),
-                "train_tokens": pa.array(np.full(len(starts), int(total))),
-                "base_score": sums(base[tokens]),
-                "score": sums(model),
+                "n_known": pa.array(known.astype(np.int64)),
+                "train_tokens": pa.array(np.full(len(known), int(total))),
+                "base_score": pa.array(base_score),
+                "score": pa.array(scores),
             }
         )
 

@@ -28,7 +28,7 @@ CONTEXT = 2048
 END_ID = 1
 BYTES_PER_ID = 4
 #: Pieces whose ids a worker remembers, and those given to the tokenizer at once.
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 250_000
 PIECES_A_CALL = 500
 
 

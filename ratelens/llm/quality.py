@@ -122,24 +122,22 @@ def rejected_hosts(counted: DataFrame, host: str, max_rate: float = MAX_HOST_RAT
     return written(hosts.where(worst > max_rate).select("host"), "rejected-hosts")
 
 
-def judge(documents: DataFrame, host: str = "source", keep_text: bool = True) -> DataFrame:
-    """Add the text counts, ``base_failed`` and ``kept`` to rows with a ``text`` and a ``host`` column.
+def judge(counted: DataFrame, host: str = "source") -> DataFrame:
+    """Add ``base_failed`` and ``kept`` to the rows of :func:`with_text_counts`, by their counts and ``host``.
 
     A document is kept if it passes the base rule (50 words or more, at most half
     of them in repeated windows) and its host is not rejected. All rows and other
-    columns stay, or all but ``text``. The counted rows are written once, since the
-    hosts' verdicts and the documents' both need them.
+    columns stay. ``counted`` is read twice, first for the hosts and without its texts.
     """
-    counted = with_text_counts(documents).withColumn("base_failed", HOST_RULES["base"])
-    counted = written(counted if keep_text else counted.drop("text"), "counted")
     rejected = rejected_hosts(counted, host).select(F.col("host").alias("_host"))
     joined = counted.join(rejected, F.col(f"`{host}`") == F.col("_host"), "left")
-    return joined.withColumn("kept", ~F.col("base_failed") & F.col("_host").isNull()).drop("_host")
+    base_failed = HOST_RULES["base"]
+    return joined.withColumns({"base_failed": base_failed, "kept": ~base_failed & F.col("_host").isNull()}).drop("_host")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts and verdict for every document."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "source")
-    return judge(documents, keep_text=False).select(
+    return judge(written(with_text_counts(documents).drop("text"), "text-counts")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
