@@ -16,9 +16,9 @@ is spread instead:
 4. Offset plus local position is the exact global rank. Only the rows holding
    a wanted rank survive the filter, and a final small aggregate interpolates.
 
-The range shuffle is requested with an explicit partition count, so adaptive
-execution does not coalesce it and the partition ids seen by the two readers of
-that shuffle agree.
+The ranged rows are written once, each with the number of its range. Positions
+and totals both read that table, so they agree on the ranges whatever Spark
+reuses or recomputes.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelens.functions.columns import col
+from ratelens.sources.scratch import written
 
 _ALL = "__rl_all"
 
@@ -58,8 +59,8 @@ def positions_within_groups(
     w = col(weight) if weight else F.lit(1).cast("long")
     parts = _num_partitions(df, num_partitions)
     key_cols = [col(k) for k in keys]
-    base = df.repartitionByRange(parts, *key_cols, *order).withColumn(
-        "__rl_pid", F.spark_partition_id()
+    base = written(
+        df.repartitionByRange(parts, *key_cols, *order).withColumn("__rl_pid", F.spark_partition_id()), "ranges"
     )
     local_window = (
         Window.partitionBy(F.col("__rl_pid"), *key_cols)

@@ -6,9 +6,9 @@ dictionary joins, the merge) is plain Spark SQL.
 
 The latest-row merge is a grouped ``max`` over a struct whose first fields are
 the ordering fields. Struct comparison is lexicographic with NULL lowest, which
-is exactly "latest first, then largest value, NULL lowest". A hash aggregate
-with map-side combining does this without sorting, and because ``max`` is
-associative, commutative and idempotent, merging batches in any order, or the
+is exactly "latest first, then largest value, NULL lowest". Tasks combine their
+own rows before the shuffle (Spark sorts them for this, since the maximum is a
+struct), and because ``max`` is associative, commutative and idempotent, merging batches in any order, or the
 same batch twice, gives the same table.
 """
 
@@ -26,42 +26,18 @@ from ratelens.functions.columns import col
 
 @F.pandas_udf(StringType())
 def standardize_text(values: pd.Series) -> pd.Series:
-    """NFC form, trimmed, inner white-space runs collapsed to one space; NULL stays NULL."""
-    return values.str.normalize("NFC").str.strip().str.replace(r"\s+", " ", regex=True)
+    """NFC form, trimmed, inner white-space runs collapsed to one space; NULL stays NULL.
 
-
-# Largest mapping of distinct text values that is broadcast; beyond it text is standardized row by row.
-MAX_BROADCAST_VALUES = 2_000_000
+    Text columns repeat few values, so each batch standardizes its distinct ones.
+    """
+    codes, distinct = pd.factorize(values)
+    clean = pd.Series(distinct, dtype=object).str.normalize("NFC").str.strip().str.replace(r"\s+", " ", regex=True)
+    return clean.reindex(codes).reset_index(drop=True)
 
 
-def standardize_columns(
-    df: DataFrame, cols: Sequence[str], max_broadcast: int = MAX_BROADCAST_VALUES
-) -> DataFrame:
-    """Standardize text columns through their distinct values instead of every row.
-
-    Text columns hold few distinct values next to the number of rows, so the
-    Python work runs once per distinct value: the values of all the columns are
-    folded into one mapping table, checkpointed to the shared checkpoint
-    folder and counted; when it has at most
-    ``max_broadcast`` rows, broadcast and joined back per column without a
-    shuffle of the rows. A larger mapping falls back to standardizing every row.
-    """
-    cols = list(cols)
-    values = (
-        df.select(F.explode(F.array(*[col(c) for c in cols])).alias("__raw"))
-        .where(F.col("__raw").isNotNull())
-        .distinct()
-    )
-    mapping = values.select("__raw", standardize_text(F.col("__raw")).alias("__std")).checkpoint()
-    if mapping.count() > max_broadcast:
-        return df.select(*[standardize_text(col(c)).alias(c) if c in cols else col(c) for c in df.columns])
-    out = df
-    for i, c in enumerate(cols):
-        m = mapping.select(F.col("__raw").alias(f"__raw{i}"), F.col("__std").alias(f"__std{i}"))
-        out = out.join(F.broadcast(m), col(c) == F.col(f"__raw{i}"), "left").drop(f"__raw{i}")
-    return out.select(
-        *[F.col(f"__std{cols.index(c)}").alias(c) if c in cols else col(c) for c in df.columns]
-    )
+def standardize_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Standardize text columns in place."""
+    return df.withColumns({c: standardize_text(col(c)) for c in cols})
 
 
 def lookup_key(c: Column) -> Column:

@@ -208,6 +208,7 @@ def anova_from_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.try_divide(F.sum(n_d * F.col("mean")), F.sum(n_d)).alias("__grand"),
         F.sum("m2").alias("__ssw"),
         F.max(F.when(F.col("__max") > F.col("__min"), 1).otherwise(0)).alias("__varies"),
+        F.when(F.max("__max") > F.min("__min"), 1).otherwise(0).alias("__differ"),
     )
     if not by:
         grand = F.broadcast(grand)
@@ -219,6 +220,7 @@ def anova_from_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.max("__nmin").alias("__nmin"),
         F.max("__ssw").alias("__ssw"),
         F.max("__varies").alias("__varies"),
+        F.max("__differ").alias("__differ"),
         F.sum(F.when(F.col("n") > 0, n_d * dev * dev).otherwise(0.0)).alias("__ssb"),
     ]
     stats = joined.groupBy(*[col(k) for k in by]).agg(*aggs) if by else joined.agg(*aggs)
@@ -231,7 +233,7 @@ def anova_from_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ssb = F.col("__ssb")
     f_stat = (
         F.when(undefined, F.lit(None).cast("double"))
-        .when(ssw == 0, F.when(ssb > 0, F.lit(float("inf"))).otherwise(F.lit(None).cast("double")))
+        .when(ssw == 0, F.when(F.col("__differ") == 1, F.lit(float("inf"))).otherwise(F.lit(None).cast("double")))
         .otherwise((ssb / d1.cast("double")) / (ssw / d2.cast("double")))
     )
     out = stats.select(

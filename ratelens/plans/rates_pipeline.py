@@ -296,3 +296,19 @@ def empirical_bayes_rates_of(df: DataFrame) -> DataFrame:
 def empirical_bayes_county_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Empirical Bayes smoothed county rates per disease."""
     return empirical_bayes_rates_of(read_table(spark, folder, RATE_TABLE))
+
+
+def county_population_consistency(spark: SparkSession, folder: str, tolerance: int = 2) -> DataFrame:
+    """Per jurisdiction and year, how far Total population is from Female + Male.
+
+    A county counts as checked when all three figures are there.
+    """
+    part = lambda sex: F.max(F.when(F.col("Sex") == sex, F.col("Population")))
+    counties = read_table(spark, folder, POPULATION).groupBy("Jurisdiction", "Year", "County")
+    diff = F.abs(part("Total") - part("Female") - part("Male"))
+    return counties.agg(diff.alias("diff")).groupBy("Jurisdiction", "Year").agg(
+        F.count("diff").alias("n_checked"),
+        F.count_if(F.col("diff").isNull()).alias("n_unknown"),
+        F.max("diff").alias("max_abs_diff"),
+        F.count_if(F.col("diff") > tolerance).alias("n_over"),
+    )

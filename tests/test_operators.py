@@ -290,3 +290,28 @@ def test_result_does_not_depend_on_partitioning(golden):
         assert ra.column == rb.column and ra.n == rb.n
         for f in ("mean", "std", "min", "q1", "median", "q3", "max"):
             assert close(ra[f], rb[f], 1e-12)
+
+
+def test_anova_of_equal_constant_groups_is_undefined(spark):
+    rows = spark.createDataFrame([("a", 0.1)] * 3 + [("b", 0.1)] * 2, "k string, x double")
+    got = inference.anova_oneway(rows, "k", "x").first()
+    assert got.f_statistic is None and got.p_value is None
+
+
+def test_trend_skips_keys_without_complete_rows(spark):
+    rows = spark.createDataFrame([("a", 1, 1.0), ("a", 2, 3.0), ("b", 1, None)], "k string, x int, y double")
+    assert [(r.k, r.n, r.slope) for r in correlation.linear_trend(rows, "k", "x", "y").collect()] == [("a", 2, 2.0)]
+
+
+def test_group_quantiles_do_not_depend_on_shuffle_reuse(spark):
+    from ratelens.functions.ranks import grouped_quantiles
+
+    rows = spark.range(4000).selectExpr("id % 7 as k", "double(id * 7919 % 4001) as x")
+    want = rows.toPandas().groupby("k").x.median().to_dict()
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        for parts in (4, 40):
+            got = grouped_quantiles(rows, ["k"], F.col("x"), [0.5], ["median"], parts).collect()
+            assert {r.k: r["median"] for r in got} == want
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

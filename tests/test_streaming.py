@@ -53,7 +53,7 @@ def test_weekly_counts_survive_restart(spark, sf0001, scratch, report_files):
     landing.land(1)
     got = streams.run_weekly_counts(spark, src, out, files_per_trigger=1)
     again = streams.run_weekly_counts(spark, src, out, files_per_trigger=1)
-    batch = streams.weekly_counts_query(read_table(spark, sf0001, "case_reports").dropDuplicates(["report_id", "revision"]))
+    batch = streams.weekly_counts(read_table(spark, sf0001, "case_reports"))
     assert sorted(got.collect()) == sorted(batch.select(*streams.WEEKLY_COLUMNS).collect()) == sorted(again.collect())
 
 
@@ -87,3 +87,22 @@ def test_rate_summary_and_crosstab_streams_equal_batch(spark, sf0001, scratch):
         assert (summary[k].n_rows, summary[k].n_rate, summary[k].min, summary[k].max) == (r.n_rows, r.n_rate, r["min"], r["max"])
     cross = {(r.Sex, r.Disease): r.observed for r in rate_streams.crosstab_query(rates).collect()}
     assert crosstab == cross
+
+
+def test_reports_in_reverse_order_are_all_kept_and_counted(spark, sf0001, scratch, report_files):
+    src, landing = report_files
+    landing.chunks.reverse()
+    landing.land(0)
+    reports = read_table(spark, sf0001, "case_reports")
+    kept = streams.run_dedup(spark, src, os.path.join(scratch, "dedup"), files_per_trigger=1)
+    assert kept.count() == reports.select("report_id", "revision").distinct().count()
+    counted = streams.run_weekly_counts(spark, src, os.path.join(scratch, "weekly"), files_per_trigger=1)
+    assert counted.selectExpr("sum(n_on_time + n_late)").first()[0] == reports.where("revision = 1").select("report_id").distinct().count()
+
+
+def test_alerts_of_several_runs_equal_those_of_one(spark, scratch, report_files):
+    src, landing = report_files
+    for i in range(len(landing.chunks)):
+        landing.land(i, i + 1)
+        stepwise = streams.run_outbreak_alerts(spark, src, os.path.join(scratch, "steps"))
+    assert sorted(stepwise.collect()) == sorted(streams.run_outbreak_alerts(spark, src, os.path.join(scratch, "once")).collect())
