@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratelens.llm.scratch import written
+from ratelens.sources.scratch import written
 from ratelens.llm.words import hashed_words, mix
 from ratelens.sources.tables import read_table
 
@@ -35,6 +35,7 @@ FEATURES = 2048
 ROUNDS = 3
 MINIBATCH = 4096
 PART_TOKENS = 500_000
+BLOCK_BYTES = 12 << 20
 RATE = 0.1
 SMOOTHING = 0.5
 
@@ -44,11 +45,17 @@ BLOCKS = (
 )
 
 
+def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts with equal numbers of texts, of about BLOCK_BYTES on average."""
+    rows = max(1, len(batch) * BLOCK_BYTES // max(batch["text"].nbytes, BLOCK_BYTES))
+    return (batch.slice(at, rows) for at in range(0, len(batch), rows))
+
+
 def code_blocks(documents: DataFrame) -> DataFrame:
     """Blocks of texts from rows ``(id, text, held_out)``: word numbers for all texts, and the block's words with their training counts."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _cut(whole)):
             parts, lengths = [], []
             for _, words in hashed_words(batch["text"]):
                 tails = np.insert(words.endings, words.bounds[1:], 0)

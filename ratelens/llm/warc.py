@@ -24,7 +24,7 @@ from pyspark.sql.datasource import (
     StringStartsWith,
 )
 
-from ratelens.llm.scratch import scratch_path, written
+from ratelens.sources.scratch import scratch_path, written
 from ratelens.sources.tables import read_table
 
 #: Equal payloads from this size on are stored once.
