@@ -19,12 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.llm.byte_level import DEFAULT_FILE, pre_tokens, read_vocabulary, special_splitter, tokenizer_file
+from ratelens.llm.remembered import Remembered
 from ratelens.llm.slices import slices
 from ratelens.sources.tables import read_table
 
-#: Pre-tokens that a worker remembers.
-MAX_REMEMBERED = 500_000
-
 #: Symbols that stand for no token, and the rank of a pair that never merges.
 _GAP, _MERGED, _NONE = -1, -2, -1
 
@@ -51,7 +49,7 @@ class PairIndexEncoder:
         self._special = vocabulary.special
         self._splitter = special_splitter(vocabulary.special)
         self._bytes = {i: t for t, i in ids.items()} | {i: t.encode() for t, i in vocabulary.special.items()}
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._known = Remembered()
 
     def merge_all(self, pieces: list[str]) -> list[tuple[int, ...]]:
         """Token ids of each pre-token, found for all of them at once."""
@@ -101,12 +99,6 @@ class PairIndexEncoder:
         bounds = np.cumsum(left >= 0)[ends].tolist()
         return [tuple(kept[a:b]) for a, b in zip([0, *bounds], bounds)]
 
-    def _remember(self, pieces: set[str]) -> None:
-        if len(self._known) + len(pieces) > MAX_REMEMBERED:
-            self._known.clear()
-        new = [p for p in pieces if p not in self._known]
-        self._known.update(zip(new, self.merge_all(new)))
-
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each text; special tokens spelled out in a text become their own id."""
         split: list[list[str]] = []
@@ -120,7 +112,7 @@ class PairIndexEncoder:
                 pieces = pre_tokens(text)
                 wanted.update(pieces)
             split.append(pieces)
-        self._remember(wanted)
+        self._known.learn(wanted, self.merge_all)
         known = self._known
         if special := self._special.keys() & set(chain.from_iterable(split)):
             known = known | {s: (self._special[s],) for s in special}

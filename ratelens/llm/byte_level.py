@@ -17,15 +17,20 @@ import regex
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# The split pattern of byte-level BPE; for ASCII text the standard library's engine is faster.
+# The split pattern of byte-level BPE. The standard library's engine is faster, but has to be told the letters and
+# numbers, which is done for characters up to U+012F.
 _CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
 _SPLIT = regex.compile(
     _CONTRACTIONS + r"| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-_SPLIT_ASCII = re.compile(
-    _CONTRACTIONS + r"| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+_LETTERS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u012f"
+_NUMBERS = "0-9\xb2\xb3\xb9\xbc-\xbe"
+_SPACES = "\t-\r \x85\xa0"
+_SPLIT_LATIN = re.compile(
+    f"{_CONTRACTIONS}| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+"
 )
+_OTHER_LETTERS = re.compile("[^\x00-\u012f]")
 
 
 def tokenizer_file(path: str | None, default: str) -> str:
@@ -64,7 +69,7 @@ def read_vocabulary(path: str) -> Vocabulary:
 
 
 def pre_tokens(text: str) -> list[str]:
-    return (_SPLIT_ASCII if text.isascii() else _SPLIT).findall(text)
+    return (_SPLIT if _OTHER_LETTERS.search(text) else _SPLIT_LATIN).findall(text)
 
 
 def special_splitter(special: dict[str, int]) -> re.Pattern:

@@ -27,9 +27,9 @@ MAX_HOST_RATE = 0.5
 
 #: Rules whose failures are counted for each host.
 HOST_RULES = {
-    "base": F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"),
-    "symbols": F.expr("n_symbols > n_words"),
-    "lines": F.expr("2 * n_dup_lines > n_lines"),
+    "base": f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words",
+    "symbols": "n_symbols > n_words",
+    "lines": "2 * n_dup_lines > n_lines",
 }
 
 
@@ -115,7 +115,7 @@ def shrunk_rates(hosts: DataFrame, failures: str, total: str = "n") -> Column:
 
 def rejected_hosts(counted: DataFrame, host: str, max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """``(host)`` for hosts expected to fail a rule with more than ``max_rate`` of their documents; no host is no host."""
-    failures = {rule: F.sum(failed.cast("long")).alias(rule) for rule, failed in HOST_RULES.items()}
+    failures = {rule: F.count_if(F.expr(failed)).alias(rule) for rule, failed in HOST_RULES.items()}
     totals = counted.where(F.col(f"`{host}`").isNotNull()).groupBy(F.col(f"`{host}`").alias("host"))
     hosts = written(totals.agg(F.count(F.lit(1)).alias("n"), *failures.values()), "hosts")
     worst = F.greatest(*(shrunk_rates(hosts, rule) for rule in HOST_RULES))
@@ -131,7 +131,7 @@ def judge(counted: DataFrame, host: str = "source") -> DataFrame:
     """
     rejected = rejected_hosts(counted, host).select(F.col("host").alias("_host"))
     joined = counted.join(rejected, F.col(f"`{host}`") == F.col("_host"), "left")
-    base_failed = HOST_RULES["base"]
+    base_failed = F.expr(HOST_RULES["base"])
     return joined.withColumns({"base_failed": base_failed, "kept": ~base_failed & F.col("_host").isNull()}).drop("_host")
 
 
