@@ -48,7 +48,6 @@ class PairIndexEncoder:
                 self._byte_ranks[a[0], b[0]] = rank
         self._special = vocabulary.special
         self._splitter = special_splitter(vocabulary.special)
-        self._bytes = {i: t for t, i in ids.items()} | {i: t.encode() for t, i in vocabulary.special.items()}
         self._known = Remembered()
 
     def merge_all(self, pieces: list[str]) -> list[tuple[int, ...]]:
@@ -102,25 +101,29 @@ class PairIndexEncoder:
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each text; special tokens spelled out in a text become their own id."""
         split: list[list[str]] = []
+        known, special = self._known, {s: (i,) for s, i in self._special.items()}
         wanted: set[str] = set()
         for text in texts:
             if any(s in text for s in self._special):
                 parts = self._splitter.split(text)
                 pieces = list(chain.from_iterable([p] if i % 2 else pre_tokens(p) for i, p in enumerate(parts)))
-                wanted.update(p for p in pieces if p not in self._special)
+                wanted.update(pieces)
             else:
                 pieces = pre_tokens(text)
                 wanted.update(pieces)
             split.append(pieces)
-        self._known.learn(wanted, self.merge_all)
-        known = self._known
-        if special := self._special.keys() & set(chain.from_iterable(split)):
-            known = known | {s: (self._special[s],) for s in special}
+        known.learn(wanted - special.keys(), self.merge_all)
+        if wanted & special.keys():
+            known = known | special
         for pieces in split:
             yield np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace")
+
+@lru_cache(maxsize=2)
+def bytes_of_ids(path: str) -> dict[int, bytes]:
+    """What each id stands for. It is all that decoding needs, so its workers stay small."""
+    vocabulary = read_vocabulary.__wrapped__(path)
+    return {i: t for t, i in vocabulary.ids.items()} | {i: t.encode() for t, i in vocabulary.special.items()}
 
 
 @lru_cache(maxsize=2)
@@ -151,8 +154,10 @@ def decode(ids: Column, path: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def text(rows: pa.Array) -> pa.Array:
-        decoder = encoder(file)
-        return pa.array([None if r.values is None else decoder.decode(r.values.to_pylist()) for r in rows], pa.string())
+        found, ids = bytes_of_ids(file), rows.values.to_numpy()
+        bounds, missing = rows.offsets.to_numpy(), rows.is_null().to_numpy(zero_copy_only=False)
+        texts = (b"".join(map(found.__getitem__, ids[a:b].tolist())) for a, b in zip(bounds, bounds[1:]))
+        return pa.array([None if m else t.decode("utf-8", "replace") for t, m in zip(texts, missing)], pa.string())
 
     return text(ids)
 
