@@ -113,8 +113,7 @@ class PairIndexEncoder:
                 wanted.update(pieces)
             split.append(pieces)
         known.learn(wanted - special.keys(), self.merge_all)
-        if wanted & special.keys():
-            known = known | special
+        known.update(special)
         for pieces in split:
             yield np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), np.int32)
 
@@ -141,9 +140,12 @@ def encode(text: Column, path: str | None = None) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        rows = [ids for part in slices(texts) for ids in encoder(file).encode(part)]
-        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
+        lengths, parts = [0], [np.empty(0, np.int32)]
+        for part in slices(texts):
+            rows = list(encoder(file).encode(part))
+            lengths += map(len, rows)
+            parts.append(np.concatenate(rows))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(lengths, dtype=np.int32)), pa.array(np.concatenate(parts)))
 
     return ids.asNondeterministic()(text)
 

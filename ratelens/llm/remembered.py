@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 #: Pieces in a generation.
-GENERATION = 150_000
+GENERATION = 100_000
 
 
 class Remembered(dict):

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 500_000
 
 
 def slices(texts: pa.Array, chars: int = SLICE_CHARS) -> Iterator[list[str]]:
