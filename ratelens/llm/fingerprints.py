@@ -3,13 +3,16 @@
 The terms of a text are its pairs of neighbouring words, weighted by how often
 they occur. For every term each sample draws two gamma variates r and c and a
 uniform number b that depend on the term alone. With t = floor(ln(weight) / r + b)
-the term scores ln(c) - r * (t + 1 - b), and the term with the lowest score is the
+the term scores c * exp(-r * (t + 1 - b)), and the term with the lowest score is the
 sample, together with its t. Two texts draw the same sample with a probability
 equal to their generalized Jaccard similarity, the sum of the smaller weights
 over the sum of the larger ones. The share of equal samples estimates it.
 
-Variates are read from tables of quantiles, and a text's terms are aggregated to
-one row by minima, so all of it is compiled SQL without sorting or Python.
+The variates are put together from exponential ones A, B and E, as a gamma variate
+of shape 2 is a sum of two: c = A + B, r = ln(c / A) + E and b = E / r. Then a term
+that occurs once scores A, which grows with the term's hash, so most terms need
+nothing but that hash. A text's terms are aggregated to one row by minima, so all
+of it is compiled SQL without sorting or Python.
 """
 
 from __future__ import annotations
@@ -23,25 +26,10 @@ from ratelens.llm.expressions import let
 from ratelens.llm.quality import SPACES
 
 SAMPLES = 64
-#: Every sample takes 32 bits of a hash: which quantile is r, which is c, and b.
+#: B and E are quantiles of the exponential distribution, each chosen by 10 bits of the hash.
 LEVELS = 1 << 10
-STEPS = 1 << 12
-#: Scores are whole multiples of 1 / UNIT above -FLOOR, and fill the upper half of a number; the sample is in the lower half.
-UNIT = STEPS * STEPS
-FLOOR = 40
-
-def _gamma_quantile(p: float) -> float:
-    """Quantile of the gamma distribution with shape 2 and scale 1: 1 - (1 + x) exp(-x) = p."""
-    low, high = 0.0, 50.0
-    for _ in range(60):
-        x = (low + high) / 2
-        low, high = (x, high) if 1 - (1 + x) * math.exp(-x) < p else (low, x)
-    return low
-
-
-def _table(values: list[float], unit: int) -> Column:
-    """A constant array of multiples of 1 / ``unit``; written as text, it is folded to one value when the query is planned."""
-    return F.split(F.lit(",".join(str(round(v * unit)) for v in values)), ",").cast("array<bigint>")
+#: A score is kept as its quantile: the upper 31 bits of a number, whose lower 32 bits name the term.
+QUANTILES = 1 << 31
 
 
 def weighted_terms(text: Column) -> Column:
@@ -68,33 +56,48 @@ def weighted_terms(text: Column) -> Column:
     return let(let(words, pairs), lambda terms: F.when(F.size(terms) > 0, runs(terms)))
 
 
+def _once(term: Column, k: Column) -> Column:
+    """Sample ``k`` of a term that occurs once: its hash, whose upper bits are the quantile of the score."""
+    return F.shiftrightunsigned(F.xxhash64(term, k), 1)
+
+
+def _often(term: Column, weight: Column) -> Column:
+    """All samples of a term that occurs more than once."""
+    levels = ",".join(str(-math.log((i + 0.5) / LEVELS)) for i in range(LEVELS))
+    exponential = F.split(F.lit(levels), ",").cast("array<double>")
+
+    def drawn(once: Column) -> Column:
+        bits = lambda at: F.shiftrightunsigned(once, at).bitwiseAND(F.lit(LEVELS - 1).cast("long")).cast("int")
+        a = -F.log1p((F.shiftrightunsigned(once, 32) + 0.5) / -float(QUANTILES))
+        variates = F.struct(a.alias("a"), F.get(exponential, bits(0)).alias("b"), F.get(exponential, bits(10)).alias("e"))
+        return let(variates, lambda v: let(F.log1p(v.b / v.a) + v.e, lambda r: scored(once, v, r)))
+
+    def scored(once: Column, v: Column, r: Column) -> Column:
+        t = F.floor((F.ln(weight) + v.e) / r)
+        quantile = F.floor(-F.expm1(-(v.a + v.b) * F.exp(v.e - r * (t + 1))) * QUANTILES)
+        lower = F.shiftleft(quantile, 32).bitwiseOR(once.bitwiseAND(F.lit(0xFFFFFFFF).cast("long")))
+        return F.when(t > 0, lower).otherwise(once)
+
+    return F.transform(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), lambda k: let(_once(term, k), drawn))
+
+
 def signatures(documents: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """``(<keys>, signature)``: one ARRAY<INT> of SAMPLES numbers for each distinct ``keys``.
 
     Texts without words get an empty array. Rows that share their keys count as
     one document with the terms of all of them.
     """
-    quantiles = [_gamma_quantile((i + 0.5) / LEVELS) for i in range(LEVELS)]
-    gamma, log_gamma = _table(quantiles, STEPS), _table([math.log(q) for q in quantiles], UNIT)
-    terms = documents.select(*keys, F.explode_outer(weighted_terms(F.col(text))).alias("t"))
-    half = F.lit(0xFFFFFFFF).cast("long")
-    terms = terms.select(
-        *keys, F.col("t.term").alias("term"), F.col("t.term").bitwiseAND(half).alias("low"), F.ln("t.weight").alias("log_weight")
+    term, weight = F.col("t.term"), F.col("t.weight")
+    terms = documents.select(*keys, F.explode_outer(weighted_terms(F.col(text))).alias("t")).select(
+        *keys, term.alias("term"), F.when(weight > 1, _often(term, weight)).alias("often")
     )
-
-    def sample(k: int) -> Column:
-        drawn, shift = F.xxhash64("term", F.lit(k // 2)), 32 * (k % 2)
-        bits = lambda at, n: F.shiftrightunsigned(drawn, shift + at).bitwiseAND(F.lit(n - 1).cast("long"))
-        r, log_c = F.get(gamma, bits(0, LEVELS).cast("int")), F.get(log_gamma, bits(10, LEVELS).cast("int"))
-        b = bits(20, STEPS)
-        t = F.when(F.col("log_weight") == 0, F.lit(0).cast("long")).otherwise(F.floor((F.col("log_weight") * UNIT / r + b) / STEPS))
-        score = log_c - r * ((t + 1) * STEPS - b) + FLOOR * UNIT
-        chosen = (F.col("low") + t * 0x9E3779B1).bitwiseAND(half)
-        return F.min(F.shiftleft(score, 32).bitwiseOR(chosen)).alias(f"s{k}")
-
-    found = terms.groupBy(*keys).agg(*[sample(k) for k in range(SAMPLES)])
-    low = [F.col(f"s{k}").bitwiseAND(F.lit(0x7FFFFFFF).cast("long")).cast("int") for k in range(SAMPLES)]
-    return found.select(*keys, F.when(F.col("s0").isNull(), F.array().cast("array<int>")).otherwise(F.array(*low)).alias("signature"))
+    sample = lambda k: F.min(F.coalesce(F.get("often", F.lit(k)), _once(F.col("term"), F.lit(k)))).alias(f"s{k}")
+    found = terms.groupBy(*keys).agg(F.count("term").alias("n_terms"), *[sample(k) for k in range(SAMPLES)])
+    names = [
+        F.col(f"s{k}").bitwiseXOR(F.shiftrightunsigned(f"s{k}", 32)).bitwiseAND(F.lit(0x7FFFFFFF).cast("long")).cast("int")
+        for k in range(SAMPLES)
+    ]
+    return found.select(*keys, F.when(F.col("n_terms") == 0, F.array().cast("array<int>")).otherwise(F.array(*names)).alias("signature"))
 
 
 def as_text(signature: Column) -> Column:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,6 +127,20 @@ def test_fingerprints_estimate_likeness(documents, texts):
     assert alike(len(ODD) + 2, last - 2) > 0.9 and alike(len(ODD), len(ODD) + 1) < 0.2
 
 
+def test_fingerprints_weigh_terms_by_their_number(spark):
+    rng = random.Random(3)
+    rows, wanted = [], []
+    for pair in range(100):
+        sides = [[f"{w}{pair}" for w in rng.choices("abc", k=rng.randint(10, 60))] for _ in range(2)]
+        rows += [(2 * pair + i, " ".join(side)) for i, side in enumerate(sides)]
+        a, b = (Counter(zip(side, side[1:])) for side in sides)
+        wanted.append((a & b).total() / (a | b).total())
+    found = {r.doc_id: r.signature for r in fingerprints.signatures(spark.createDataFrame(rows, "doc_id int, text string"), ["doc_id"]).collect()}
+    shares = [sum(x == y for x, y in zip(found[2 * i], found[2 * i + 1])) / fingerprints.SAMPLES for i in range(100)]
+    errors = [share - want for share, want in zip(shares, wanted)]
+    assert abs(sum(errors)) / 100 < 0.025 and sum(map(abs, errors)) / 100 < 0.08
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark):
     rng = random.Random(1)
     follow = {a: rng.sample("abcdefghij", 2) for a in "abcdefghij"}
