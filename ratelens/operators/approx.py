@@ -21,6 +21,8 @@ from ratelens.operators.profile import QUARTILES
 
 # percentile_approx accuracy: a rank error of at most n / 10000.
 ACCURACY = 10000
+# A step in probability that reaches the next value, but no further, in groups of up to 2000 values.
+NEXT = 0.0005
 # HLL sketch size 2^14 registers: about 0.8% relative standard error.
 HLL_LG_K = 14
 
@@ -33,13 +35,18 @@ def approx_quantiles(
     names: Sequence[str] = ("q1", "median", "q3"),
     accuracy: int = ACCURACY,
 ) -> DataFrame:
-    """``(key, n, <names>)``: exact count and sketched quantiles of ``value`` per non-NULL key."""
+    """``(key, n, <names>)``: exact count and sketched quartiles of ``value`` per non-NULL key.
+
+    The sketch answers with the value at position ceil(p n), which for few values can
+    lie more than half a position below p (n - 1) + 1; the next value is nearer then.
+    """
     m = measure(df, value)
     grouped = df.where(col(key).isNotNull()).groupBy(col(key)).agg(
-        F.count(m).alias("n"), F.percentile_approx(m, list(probs), accuracy).alias("__q")
+        F.count(m).alias("n"), F.percentile_approx(m, [*probs, *[min(p + NEXT, 1.0) for p in probs]], accuracy).alias("__q")
     )
+    below = [F.ceil(F.col("n") * p) - 1 < (F.col("n") - 1) * p - 0.5 for p in probs]
     return grouped.select(
-        col(key), "n", *[F.col("__q").getItem(i).alias(name) for i, name in enumerate(names)]
+        col(key), "n", *[F.when(below[i], F.get("__q", F.lit(i + len(probs)))).otherwise(F.get("__q", F.lit(i))).alias(name) for i, name in enumerate(names)]
     )
 
 

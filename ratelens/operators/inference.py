@@ -276,6 +276,12 @@ def anova_top_groups(
     """ANOVA over the k most frequent keys; a chosen key without values makes F and p NULL.
 
     One scan: the row count used for ranking and the moments come from the same
-    aggregate, and the top-k is a bounded sort of the per-group table.
+    aggregate, and the top-k is a bounded sort of the per-group table. With
+    ``by``, groups in which every key is NULL stay, with NULL F and p.
     """
-    return anova_from_moments(top_groups_by_rows(df, key, value, k, by), by)
+    tests = anova_from_moments(top_groups_by_rows(df, key, value, k, by), by)
+    if not by:
+        return tests
+    groups = df.where(_keys_present(df, by)).select(*[col(b) for b in by]).distinct()
+    without_keys = {"df_between": F.coalesce("df_between", F.lit(-1).cast("long")), "df_within": F.coalesce("df_within", F.lit(0).cast("long"))}
+    return groups.join(tests, list(by), "left").withColumns(without_keys)

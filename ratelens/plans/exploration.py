@@ -188,7 +188,7 @@ def association_matrix_of(df: DataFrame, cols: tuple[str, ...] = TEXT_PAIRS_COLU
     """Chi-square independence tests for every unordered pair of text columns, in one scan.
 
     Each row is stacked once per pair, and the grouped test runs over all pairs
-    together.
+    together. A pair without complete rows has n 0 and a NULL statistic.
     """
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
     stacked = df.select(
@@ -206,8 +206,12 @@ def association_matrix_of(df: DataFrame, cols: tuple[str, ...] = TEXT_PAIRS_COLU
             )
         )
     )
-    return inference.chi2_independence(stacked, "__a", "__b", by=["col_a", "col_b"]).select(
-        "col_a", "col_b", "statistic", "dof", "p_value", "n"
+    tests = inference.chi2_independence(stacked, "__a", "__b", by=["col_a", "col_b"])
+    names = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b")) for a, b in pairs]
+    every_pair = df.sparkSession.range(1).select(F.inline(F.array(*names)))
+    zero = F.lit(0).cast("long")
+    return every_pair.join(tests, ["col_a", "col_b"], "left").select(
+        "col_a", "col_b", "statistic", F.coalesce("dof", zero).alias("dof"), "p_value", F.coalesce("n", zero).alias("n")
     )
 
 
