@@ -33,27 +33,31 @@ QUANTILES = 1 << 31
 
 
 def weighted_terms(text: Column) -> Column:
-    """Distinct pairs of neighbouring words as ``(term, weight)``; a single word is a term of its own."""
+    """Pairs of neighbouring words as ``(term, weight)``; a single word is a term of its own.
+
+    Every term is there with a NULL weight, and those that occur more than once
+    also come with their number, so only these few are counted.
+    """
 
     def pairs(words: Column) -> Column:
         hashes = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
         return F.sort_array(F.when(F.size(words) > 1, F.slice(hashes, 1, F.size(words) - 1)).otherwise(hashes))
 
-    def runs(terms: Column) -> Column:
-        at = F.filter(
-            F.sequence(F.lit(0), F.size(terms)),
-            lambda i: (i == 0) | (i == F.size(terms)) | (F.get(terms, i) != F.get(terms, F.greatest(i - 1, F.lit(0)))),
-        )
-        return let(
-            at,
-            lambda starts: F.transform(
-                F.slice(starts, 1, F.size(starts) - 1),
-                lambda s, k: F.struct(F.get(terms, s).alias("term"), (F.get(starts, k + 1) - s).alias("weight")),
-            ),
-        )
+    def counted(terms: Column) -> Column:
+        return let(F.filter(terms, lambda term, i: term == F.get(terms, i + 1)), lambda again: let(ends(again), lambda at: zipped(terms, again, at)))
+
+    def ends(again: Column) -> Column:
+        """Last position of every run of equal terms."""
+        last = F.transform(again, lambda term, i: F.when(F.coalesce(term != F.get(again, i + 1), F.lit(True)), i))
+        return F.array_compact(last)
+
+    def zipped(terms: Column, again: Column, at: Column) -> Column:
+        repeated = F.transform(at, lambda i: F.get(again, i))
+        weights = F.transform(at, lambda i, k: i - F.coalesce(F.get(at, k - 1), F.lit(-1)) + 1)
+        return F.arrays_zip(F.concat(repeated, terms).alias("term"), weights.alias("weight"))
 
     words = F.filter(F.split(F.coalesce(text, F.lit("")), SPACES), lambda w: w != "")
-    return let(let(words, pairs), lambda terms: F.when(F.size(terms) > 0, runs(terms)))
+    return let(let(words, pairs), counted)
 
 
 def _once(term: Column, k: Column) -> Column:
@@ -87,7 +91,7 @@ def signatures(documents: DataFrame, keys: list[str], text: str = "text") -> Dat
     Texts without words get an empty array. Rows that share their keys count as
     one document with the terms of all of them.
     """
-    term, weight = F.col("t.term"), F.col("t.weight")
+    term, weight = F.col("t")["term"], F.col("t")["weight"]
     terms = documents.select(*keys, F.explode_outer(weighted_terms(F.col(text))).alias("t")).select(
         *keys, term.alias("term"), F.when(weight > 1, _often(term, weight)).alias("often")
     )
