@@ -3,10 +3,12 @@
 The chance of a word is that of its class after the words before it, times its
 share of the class. Frequent words are classes of their own; the others are
 classed by how they end. The class has a softmax over hashed features: the last
-word, the last two, and the last but one alone. Its weights are learned by
-distributed gradient steps: each round broadcasts them, every task steps through
-its own part of the training texts, and the tasks' changes are averaged. A word's
-share of its class comes from smoothed counts over all training texts.
+word, the last two, and the last but one alone. There are as many features of a
+kind as the training texts have distinct words or word pairs, up to MOST_FEATURES.
+The weights are learned by distributed gradient steps: each round broadcasts them,
+every task steps through its own part of the training texts, and the tasks' changes
+are averaged. A word's share of its class comes from smoothed counts over all
+training texts.
 
 Texts are first coded in blocks, each with its own vocabulary, so counts travel
 once for each word and block and not for every token.
@@ -14,6 +16,7 @@ once for each word and block and not for every token.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -30,18 +33,24 @@ from ratelens.sources.tables import read_table
 END = np.uint64(0x454E44)
 FREQUENT, TAILS = 31, 32
 CLASSES = 1 + FREQUENT + TAILS
-#: Hashed features of each of the three kinds.
-FEATURES = 2048
+#: Bounds for the hashed features of each of the three kinds. Their numbers fit 16 bits, and all weights 48 MiB.
+LEAST_FEATURES, MOST_FEATURES = 2048, 65_536
+#: Features whose changes travel together.
+RANGE = 1024
+#: One of so many word pairs is kept to estimate how many distinct ones there are.
+PAIR_SAMPLE = 128
 ROUNDS = 3
 MINIBATCH = 4096
 PART_TOKENS = 500_000
+#: Training tokens for each task that learns, so that the tasks' changes stay smaller than the texts.
+LEARNER_TOKENS = 20_000_000
 BLOCK_BYTES = 12 << 20
-RATE = 0.1
+RATE = 0.5
 SMOOTHING = 0.5
 
 BLOCKS = (
     "ids array<bigint>, held_out array<boolean>, lengths array<int>, tokens binary, "
-    "words array<bigint>, tails array<int>, trained array<int>"
+    "words array<bigint>, tails array<int>, trained array<int>, pairs array<bigint>"
 )
 
 
@@ -52,20 +61,24 @@ def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def code_blocks(documents: DataFrame) -> DataFrame:
-    """Blocks of texts from rows ``(id, text, held_out)``: word numbers for all texts, and the block's words with their training counts."""
+    """Blocks of texts from rows ``(id, text, held_out)``: word numbers for all texts, the block's words with their training counts, and a sample of its word pairs."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in _cut(whole)):
-            parts, lengths = [], []
-            for _, words in hashed_words(batch["text"]):
+            parts, lengths, pairs = [], [], []
+            held_out = batch["held_out"].to_numpy(zero_copy_only=False)
+            for at, words in hashed_words(batch["text"]):
                 tails = np.insert(words.endings, words.bounds[1:], 0)
-                found, first, tokens = np.unique(np.insert(words.hashes, words.bounds[1:], END), return_index=True, return_inverse=True)
+                hashes = np.insert(words.hashes, words.bounds[1:], END)
+                found, first, tokens = np.unique(hashes, return_index=True, return_inverse=True)
                 parts.append((found, tails[first], tokens.astype(np.uint32)))
                 lengths.append(np.diff(words.bounds) + 1)
+                last_two = contexts(hashes, np.cumsum(lengths[-1]) - lengths[-1])[1]
+                sampled = last_two < np.uint64((1 << 64) // PAIR_SAMPLE)
+                pairs.append(last_two[sampled & np.repeat(~held_out[at : at + len(lengths[-1])], lengths[-1])])
             if not parts:
                 continue
             lengths = np.concatenate(lengths)
-            held_out = batch["held_out"].to_numpy(zero_copy_only=False)
             words, first, number = np.unique(np.concatenate([p[0] for p in parts]), return_index=True, return_inverse=True)
             at = np.cumsum([0, *(len(p[0]) for p in parts)])
             tokens = np.concatenate([number[a : a + len(p[0])].astype(np.uint32)[p[2]] for a, p in zip(at, parts)])
@@ -81,6 +94,7 @@ def code_blocks(documents: DataFrame) -> DataFrame:
                     "words": one(words.view(np.int64), pa.int64()),
                     "tails": one(tail.astype(np.int32), pa.int32()),
                     "trained": one(trained.astype(np.int32), pa.int32()),
+                    "pairs": one(np.unique(np.concatenate(pairs)).view(np.int64), pa.int64()),
                 }
             )
 
@@ -129,48 +143,60 @@ def find_classes(counts: DataFrame) -> Classes:
     return Classes(frequent, tokens, words)
 
 
-def features(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Three feature numbers for each token, from the words before it in its own text."""
+def contexts(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the last word, the last two and the last but one before each token, in its own text."""
     last, before = np.roll(words, 1), np.roll(words, 2)
     last[starts] = before[starts] = END
     second = starts[starts + 1 < len(words)] + 1
     before[second] = END
-    kinds = (mix(last), mix(mix(last) + before), mix(before + np.uint64(1)))
-    return np.stack([(k % np.uint64(FEATURES)).astype(np.uint16) for k in kinds])
+    return mix(last), mix(mix(last) + before), mix(before + np.uint64(1))
+
 
+def feature_numbers(blocks: DataFrame, classes: Classes) -> tuple[int, int, int]:
+    """How many features each kind has: one for each distinct context in the training texts, within the bounds."""
+    pairs = blocks.select(F.explode("pairs")).distinct().count() * PAIR_SAMPLE
+    words = int(classes.words.sum())
+    return tuple(min(max(n, LEAST_FEATURES), MOST_FEATURES) for n in (words, pairs, words))
 
-def class_chances(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """Softmax over the classes for each token; the last row of ``weights`` is the bias."""
-    scores = weights[found[0]]
-    scores += weights[FEATURES : 2 * FEATURES][found[1]]
-    scores += weights[2 * FEATURES :][found[2]]
-    scores += weights[-1]
+
+def class_chances(weights: list[np.ndarray], found: np.ndarray) -> np.ndarray:
+    """Softmax over the classes for each token. ``weights`` has a table for each kind of feature, and the bias."""
+    scores = weights[0][found[0]]
+    scores += weights[1][found[1]]
+    scores += weights[2][found[2]]
+    scores += weights[3]
     scores -= scores.max(1, keepdims=True)
     np.exp(scores, out=scores)
     scores /= scores.sum(1, keepdims=True)
     return scores
 
 
-def step_through(weights: np.ndarray, seen: np.ndarray, found: np.ndarray, classes: np.ndarray) -> None:
+def by_kind(rows: np.ndarray, numbers: tuple[int, int, int]) -> list[np.ndarray]:
+    """Views of the rows of each kind of feature, and of the last row."""
+    return np.split(rows, np.cumsum(numbers))
+
+
+def step_through(weights: list[np.ndarray], seen: list[np.ndarray], found: np.ndarray, classes: np.ndarray) -> None:
     """Adaptive gradient steps over the tokens in order; changes ``weights`` and their squared slopes ``seen``."""
     for at in range(0, len(classes), MINIBATCH):
         part, right = found[:, at : at + MINIBATCH], classes[at : at + MINIBATCH]
         slope = class_chances(weights, part)
         slope[np.arange(len(right)), right] -= 1
-        for i, kind in enumerate(part):
+        for kind, table, squares in zip(part, weights, seen):
             order = np.argsort(kind, kind="stable")
             kind = kind[order]
             first = np.flatnonzero(np.r_[True, kind[1:] != kind[:-1]])
-            rows = kind[first].astype(np.int64) + i * FEATURES
+            rows = kind[first]
             total = np.add.reduceat(slope[order], first, axis=0)
-            seen[rows] += np.einsum("ij,ij->i", total, total)
-            weights[rows] -= total * (RATE / np.sqrt(seen[rows]))[:, None]
+            squares[rows] += np.einsum("ij,ij->i", total, total)
+            table[rows] -= total * (RATE / np.sqrt(squares[rows]))[:, None]
 
 
 class Block:
     """A block's vocabulary, and its texts in parts of about PART_TOKENS tokens."""
 
-    def __init__(self, row: dict, classes: Classes):
+    def __init__(self, row: dict, classes: Classes, numbers: tuple[int, int, int]):
+        self.numbers = numbers
         self.tokens = np.frombuffer(row["tokens"].as_py(), "<u4")
         self.lengths = row["lengths"].values.to_numpy()
         self.words = row["words"].values.to_numpy().view(np.uint64)
@@ -186,41 +212,54 @@ class Block:
             if size >= PART_TOKENS or i == chosen[-1]:
                 tokens = np.concatenate([self.tokens[ends[j] - self.lengths[j] : ends[j]] for j in held])
                 starts = np.cumsum(self.lengths[held]) - self.lengths[held]
-                yield tokens, features(self.words[tokens], starts), starts
+                found = [(k % np.uint64(n)).astype(np.uint16) for k, n in zip(contexts(self.words[tokens], starts), self.numbers)]
+                yield tokens, np.stack(found), starts
                 held, size = [], 0
 
 
-def train(blocks: DataFrame, classes: Classes) -> np.ndarray:
-    """Weights for the classes after ROUNDS rounds. Each training text takes part in one of them."""
+def mean_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean change of each feature over the tasks that changed it, for rows ``(range, change)``."""
+    sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        for at, change in zip(batch["range"].to_pylist(), batch["change"]):
+            change = np.frombuffer(change.as_buffer(), np.float16).reshape(-1, CLASSES).astype(np.float32)
+            total, times = sums.setdefault(at, (np.zeros_like(change), np.zeros((len(change), 1), np.float32)))
+            total += change
+            times += change.any(1, keepdims=True)
+    for at, (total, times) in sums.items():
+        yield pa.record_batch({"range": pa.array([at], pa.int32()), "change": pa.array([(total / np.maximum(times, 1)).tobytes()], pa.binary())})
+
+
+def train(blocks: DataFrame, classes: Classes, numbers: tuple[int, int, int]) -> np.ndarray:
+    """Weights for the classes after ROUNDS rounds, the bias last. Each training text takes part in one of them.
+
+    Weights and changes travel in half precision.
+    """
     context = blocks.sparkSession.sparkContext
-    weights = np.zeros((3 * FEATURES + 1, CLASSES), np.float32)
+    weights = np.zeros((sum(numbers) + 1, CLASSES), np.float32)
     weights[-1] = np.log((classes.tokens + SMOOTHING) / (classes.tokens + SMOOTHING).sum())
+    learners = blocks.select("held_out", "lengths", "tokens", "words", "tails").coalesce(math.ceil((classes.tokens.sum() + 1) / LEARNER_TOKENS))
     for turn in range(ROUNDS):
-        shared = context.broadcast(weights)
+        shared = context.broadcast(weights.astype(np.float16))
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            learned = shared.value.astype(np.float32)
+            tables, seen = by_kind(learned, numbers), by_kind(np.ones(len(learned), np.float32), numbers)
             for batch in batches:
                 for i in range(len(batch)):
-                    block = Block({c: batch[c][i] for c in batch.schema.names}, classes)
+                    block = Block({c: batch[c][i] for c in batch.schema.names}, classes, numbers)
                     held_out = batch["held_out"][i].values.to_numpy(zero_copy_only=False)
-                    learned, seen = shared.value.copy(), np.ones(len(shared.value), np.float32)
                     for tokens, found, _ in block.parts(np.flatnonzero(~held_out & (np.arange(len(held_out)) % ROUNDS == turn))):
-                        step_through(learned, seen, found, block.classes[tokens])
-                    change = learned - shared.value
-                    moved = np.flatnonzero(change.any(1))
-                    values = pa.array(change[moved].ravel())
-                    yield pa.record_batch(
-                        {
-                            "feature": pa.array(moved.astype(np.int32)),
-                            "change": pa.ListArray.from_arrays(pa.array(np.arange(len(moved) + 1, dtype=np.int32) * CLASSES), values),
-                        }
-                    )
-
-        changes = blocks.select("held_out", "lengths", "tokens", "words", "tails").mapInArrow(learn, "feature int, change array<float>")
-        means = changes.groupBy("feature").agg(*[F.avg(F.get("change", F.lit(k))).alias(f"c{k}") for k in range(CLASSES)])
-        weights = weights.copy()
-        for feature, *change in means.collect():
-            weights[feature] += np.array(change, np.float32)
+                        step_through(tables, seen, found, block.classes[tokens])
+            for at in range(0, len(learned), RANGE):
+                change = (learned[at : at + RANGE] - shared.value[at : at + RANGE]).astype(np.float16)
+                if change.any():
+                    yield pa.record_batch({"range": pa.array([at], pa.int32()), "change": pa.array([change.tobytes()], pa.binary())})
+
+        changes = learners.mapInArrow(learn, "range int, change binary").repartition("range")
+        for at, change in changes.mapInArrow(mean_changes, "range int, change binary").collect():
+            weights[at : at + RANGE] += np.frombuffer(change, np.float32).reshape(-1, CLASSES)
+        shared.destroy()
     return weights
 
 
@@ -236,12 +275,14 @@ def score_texts(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     blocks = written(code_blocks(source).withColumn("block", F.monotonically_increasing_id()), "text-blocks")
     counts = written(count_words(blocks), "word-counts")
     classes = find_classes(counts)
-    weights = blocks.sparkSession.sparkContext.broadcast(train(blocks, classes))
+    numbers = feature_numbers(blocks, classes)
+    weights = blocks.sparkSession.sparkContext.broadcast(train(blocks, classes, numbers).astype(np.float16))
     total, distinct = classes.tokens.sum(), classes.words.sum()
 
     def score(block: pa.Table, counted: pa.Table) -> pa.Table:
         row = {c: block[c][0] for c in block.column_names}
-        coded = Block(row, classes)
+        coded = Block(row, classes, numbers)
+        tables = by_kind(weights.value.astype(np.float32), numbers)
         count, of = np.zeros(len(coded.words)), coded.classes
         count[counted["position"].to_numpy()] = counted["count"].to_numpy()
         base = np.log10((count + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
@@ -252,7 +293,7 @@ def score_texts(documents: DataFrame, key: str = "doc_id") -> DataFrame:
             model = share[tokens]
             for at in range(0, len(tokens), MINIBATCH):
                 part = slice(at, at + MINIBATCH)
-                chances = class_chances(weights.value, found[:, part])
+                chances = class_chances(tables, found[:, part])
                 model[part] += np.log10(np.maximum(chances[np.arange(len(chances)), of[tokens[part]]], 1e-30))
             sums.append([np.add.reduceat(values, starts) for values in ((count[tokens] > 0).astype(np.int64), base[tokens], model)])
         known, base_score, scores = (np.concatenate(x) for x in zip(*sums))
@@ -270,7 +311,7 @@ def score_texts(documents: DataFrame, key: str = "doc_id") -> DataFrame:
 
     schema = "id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     found = counts.where("count > 0").select("block", "position", "count")
-    scored = blocks.drop("trained").groupBy("block").cogroup(found.groupBy("block")).applyInArrow(score, schema)
+    scored = blocks.drop("trained", "pairs").groupBy("block").cogroup(found.groupBy("block")).applyInArrow(score, schema)
     return scored.withColumnRenamed("id", key)
 
 

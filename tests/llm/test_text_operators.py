@@ -157,6 +157,16 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     assert total[0] > total[1] + 0.1 * total[2] and scored.count() == 400
 
 
+def test_language_model_tells_many_contexts_apart(spark):
+    rng = random.Random(2)
+    follows = {f"w{i}": rng.choice("xy") for i in range(20_000)}
+    words = list(follows)
+    rows = [(i, " ".join(f"{w} {follows[w]}" for w in rng.choices(words, k=500)), i % 5 == 1) for i in range(800)]
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, held_out boolean"))
+    gain = scored.where("held_out").selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0]
+    assert gain > 0.3
+
+
 def test_archive_round_trip_with_revisits(spark, scratch):
     page = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 60
     rows = [(1, "http://a/1", page), (2, None, page), (3, "http://a/3", "small"), (4, "http://b/4", "small"), (5, "http://b/5", None)]
