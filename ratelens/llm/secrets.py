@@ -31,6 +31,16 @@ class Rule(NamedTuple):
     least: int
 
 
+#: A private key from its BEGIN line to its END line. Without an END line, or if a sentence ends before it, the key is what
+#: follows the BEGIN line in base64: long runs, a run that ends in "=", and lines that hold nothing else.
+PRIVATE_KEY = (
+    r"(-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^.-]++|-(?!----)|\.(?!\s))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:\s*+(?:\\[nr])*+(?:Proc-Type|DEK-Info):\x20?[A-Za-z0-9,-]++)*+"
+    r"(?:(?:\\[nr]|[\s\"'>#*|,])*+(?:[A-Za-z0-9+/]{24,}+=*+|[A-Za-z0-9+/]++=++(?![A-Za-z0-9+/]))"
+    r"|(?:\r?\n|(?:\\r)?\\n)[\x20\t>]*+[A-Za-z0-9+/]++(?![^\r\n\\\"']))*+))"
+)
+
 #: Rules in the order that breaks ties between spans with the same start.
 RULES = (
     Rule(
@@ -41,7 +51,7 @@ RULES = (
     ),
     Rule("access", r"(AKIA[A-Z0-9]+)", 1, 18),
     Rule("hex", r"([0-9a-f]{16,})", 1, 16),
-    Rule("private_key", r"(-----BEGIN [A-Z ]*PRIVATE KEY-----)", 1, 27),
+    Rule("private_key", PRIVATE_KEY, 1, 27),
     Rule("github", r"(gh[pousr]_[A-Za-z0-9]+)", 1, 40),
     Rule("slack", r"(xox[abprs]-[A-Za-z0-9-]+)", 1, 24),
 )

@@ -119,6 +119,26 @@ def test_secrets_are_found_and_masked(spark):
     assert masked == {0: rows[0], 1: "é [SECRET]' and [SECRET]", 2: "[SECRET] 0123456789abcde", 3: None}
 
 
+def test_private_keys_are_masked_with_their_body(spark):
+    # Made-up keys: random base64 letters.
+    rng = random.Random(5)
+    lines = ["".join(rng.choices("ABCDwxyz0189+/", k=n)) for n in (64,) * 400 + (22,)]
+    body, begin, end = "\n".join(lines), "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    encrypted = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C3D\n\n{body}"
+    rows = {
+        f"a {begin}\n{body}\n{end} b {begin}\r\n{encrypted}\r\n{end}\nc": "a [SECRET] b [SECRET]\nc",
+        f'{{"key": "{begin}\\n{"\\n".join(lines)}\\n{end}\\n"}}': '{"key": "[SECRET]\\n"}',
+        f"{begin}\n{body}": "[SECRET]",
+        f"{begin}\n{encrypted}==\nSome words follow.": "[SECRET]\nSome words follow.",
+        f"{begin} {lines[0]} {lines[1]}== and words": "[SECRET] and words",
+        f"{begin}\n{body}\n\nRegards\n{begin}\n{body}\n{end}": "[SECRET]\n\nRegards\n[SECRET]",
+        f"The line {begin} opens a key. Much later, {end} closes it.": f"The line [SECRET] opens a key. Much later, {end} closes it.",
+    }
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(frame).collect()}
+    assert [masked[i] for i in range(len(rows))] == list(rows.values())
+
+
 def test_fingerprints_estimate_likeness(documents, texts):
     found = {r.doc_id: r.signature for r in fingerprints.signatures(documents, ["doc_id"]).collect()}
     alike = lambda a, b: sum(x == y for x, y in zip(found[a], found[b])) / fingerprints.SAMPLES
