@@ -21,10 +21,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles. Documents without an id all stay."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    dropped = written(groups.where("not kept").select("doc_id"), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group that shares 80 % of its five-word shingles: the one with the smallest id.
+
+    Rows are told apart by a number of their own, as ids may be missing or repeated.
+    """
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicate_groups(rows, key="_row")
+    groups = written(groups.select("_row", "component_id").join(rows.select("_row", "doc_id"), "_row"), "duplicate-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    shared = groups.groupBy("component_id").agg(first.alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    dropped = written(groups.join(shared, "component_id").where("_row != first").select("_row"), "near-duplicates")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ratelens.llm import bpe, chat, fingerprints, language_model, near_duplicates, packing, quality, secrets, token_counts, warc
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -104,6 +105,14 @@ def test_near_duplicates_equal_brute_force(documents, texts):
     }
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    rows = [(7, one), (7, one), (4, two), (3, two + " more"), (4, three), (None, three), (None, "d"), (None, "d"), (None, None)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, frame, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(7, one), (3, two + " more"), (4, three), (None, "d"), (None, None)])
+
+
 def test_secrets_are_found_and_masked(spark):
     # Made-up credentials.
     rows = [
