@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ratelens.llm.byte_level import DEFAULT_FILE, pre_tokens, read_vocabulary, special_splitter, tokenizer_file
 from ratelens.llm.remembered import Remembered
-from ratelens.llm.slices import slices
+from ratelens.llm.slices import binary_column, slices
 from ratelens.sources.tables import read_table
 
 #: Symbols that stand for no token, and the rank of a pair that never merges.
@@ -140,12 +140,10 @@ def encode(text: Column, path: str | None = None) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        lengths, parts = [0], [np.empty(0, np.int32)]
-        for part in slices(texts):
-            rows = list(encoder(file).encode(part))
-            lengths += map(len, rows)
-            parts.append(np.concatenate(rows))
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(lengths, dtype=np.int32)), pa.array(np.concatenate(parts)))
+        found = binary_column(row.tobytes() for part in slices(texts) for row in encoder(file).encode(part))
+        _, ends, data = found.buffers()
+        bounds = np.frombuffer(ends, np.int32) // np.int32(0).nbytes
+        return pa.ListArray.from_arrays(pa.array(bounds), pa.Array.from_buffers(pa.int32(), int(bounds[-1]), [None, data]))
 
     return ids.asNondeterministic()(text)
 
@@ -159,7 +157,7 @@ def decode(ids: Column, path: str | None = None) -> Column:
         found, ids = bytes_of_ids(file), rows.values.to_numpy()
         bounds, missing = rows.offsets.to_numpy(), rows.is_null().to_numpy(zero_copy_only=False)
         texts = (b"".join(map(found.__getitem__, ids[a:b].tolist())) for a, b in zip(bounds, bounds[1:]))
-        return pa.array([None if m else t.decode("utf-8", "replace") for t, m in zip(texts, missing)], pa.string())
+        return binary_column(None if m else t.decode("utf-8", "replace").encode() for t, m in zip(texts, missing)).cast(pa.string())
 
     return text(ids)
 

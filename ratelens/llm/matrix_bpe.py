@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 
 from ratelens.llm.byte_level import pre_tokens, tokenizer_file
 from ratelens.llm.remembered import Remembered
-from ratelens.llm.slices import slices
+from ratelens.llm.slices import binary_column, slices
 from ratelens.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 BYTES_PER_ID = 4
-#: Bytes of the longest matrix row, characters that are split into pieces at once, and bytes of a long piece cut at once.
+#: Encodings of pieces that a worker remembers in each of two generations.
+REMEMBERED = 50_000
+#: Bytes of the longest matrix row, characters of a long text that are split at once, and bytes of a long piece that are cut at once.
 WIDEST = 64
 PART_CHARS = 1_000_000
 PART_BYTES = 1 << 20
@@ -104,7 +106,7 @@ class MatrixEncoder:
                 self._twos[int.from_bytes(token)] = True
             for i in range(len(token) - 2):
                 self._threes[int.from_bytes(token[i : i + 3])] = True
-        self._known = Remembered()
+        self._known = Remembered(REMEMBERED)
 
     def _merge_rows(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Merge padded rows; yields the numbers of finished rows with their symbols."""
@@ -243,7 +245,7 @@ def encode(text: Column, path: str | None = None) -> Column:
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        return pa.array([found for part in slices(texts) for found in encoder(file).encode(part)], pa.binary())
+        return binary_column(found for part in slices(texts) for found in encoder(file).encode(part))
 
     return ids.asNondeterministic()(text)
 
@@ -258,8 +260,7 @@ def decode(ids: Column, path: str | None = None) -> Column:
     @F.arrow_udf("binary")
     def text(rows: pa.Array) -> pa.Array:
         token = bytes_of_ids(file).__getitem__
-        found = [None if row is None else b"".join(map(token, np.frombuffer(row, "<u4").tolist())) for row in rows.to_pylist()]
-        return pa.array(found, pa.binary())
+        return binary_column(b"".join(map(token, np.frombuffer(row.as_py(), "<u4").tolist())) if row.is_valid else None for row in rows)
 
     return text(ids)
 

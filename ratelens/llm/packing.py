@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.llm.byte_level import tokenizer_file
-from ratelens.llm.slices import slices
+from ratelens.llm.slices import binary_column, slices
 from ratelens.sources.tables import read_table
 
 WORD_FILE = "word_bpe_49k.json"
@@ -28,7 +28,7 @@ CONTEXT = 2048
 END_ID = 1
 BYTES_PER_ID = 4
 #: Pieces whose ids a worker remembers, and those given to the tokenizer at once.
-MAX_REMEMBERED = 250_000
+MAX_REMEMBERED = 50_000
 PIECES_A_CALL = 500
 
 
@@ -104,7 +104,7 @@ def token_bytes(text: Column, path: str | None = None, end_id: int = END_ID) ->
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array([ids + end for part in slices(texts) for ids in word_encoder(file).encode(part)], pa.binary())
+        return binary_column(ids + end for part in slices(texts) for ids in word_encoder(file).encode(part))
 
     return encoded.asNondeterministic()(text)
 

@@ -226,3 +226,22 @@ def test_empty_tables(empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
     assert fingerprints.signatures(empty, ["doc_id"]).count() == 0
     assert language_model.score_texts(empty.withColumn("held_out", F.lit(False))).count() == 0
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark):
+    names = ["n_words", "kept", "_words", "_host", "row", "_row", "_key", "_rules", "_secrets", "document", "component_id"]
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(i, f"{text} {i}" * 2 if i else text, "en", None, None, *(f"{n}{i}" for n in names)) for i in range(3)]
+    columns = ["doc_id bigint", "text string", "lang string", "source string", "n_chars bigint", *(f"{n} string" for n in names)]
+    frame = spark.createDataFrame(rows, ", ".join(columns))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, frame, "")
+        assert found.columns == frame.columns and found.count()
+        assert all(r[n] == f"{n}{r.doc_id}" for r in found.collect() for n in names)
+
+
+def test_columns_built_from_single_rows():
+    from ratelens.llm.slices import binary_column
+
+    for rows in ([], [None], [b"", b"a", None, b"bc"] * 5):
+        assert binary_column(iter(rows)).to_pylist() == rows
