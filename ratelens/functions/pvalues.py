@@ -50,3 +50,20 @@ def f_sf(f_stat: Column, d1: Column, d2: Column) -> Column:
         .when(f_stat <= 0, F.lit(1.0))
         .otherwise(regularized_beta(d2 / (d2 + d1 * f_stat), d2 / F.lit(2.0), d1 / F.lit(2.0)))
     )
+
+
+def poisson_at_least(observed: Column, mean: Column) -> Column:
+    """P(X >= observed) for X ~ Poisson(mean), from the distribution itself at every size."""
+    tail = F.try_reflect(F.lit(_GAMMA), F.lit("regularizedGammaP"), F.greatest(observed, F.lit(1)).cast("double"), mean.cast("double"))
+    return F.when(observed <= 0, F.lit(1.0)).otherwise(tail.cast("double"))
+
+
+def binomial_two_sided(successes: Column, trials: Column, share: Column) -> Column:
+    """Twice the smaller tail of a binomial(trials, share) at ``successes``, at most 1; 1 without trials.
+
+    Both tails hold the observed number and come from the distribution itself at every size.
+    """
+    at_least = F.when(successes <= 0, 1.0).otherwise(regularized_beta(share, F.greatest(successes, F.lit(1)), trials - F.greatest(successes, F.lit(1)) + 1))
+    at_most = F.when(successes >= trials, 1.0).otherwise(regularized_beta(1 - share, F.greatest(trials - successes, F.lit(1)), successes + 1))
+    p = F.when(share <= 0, F.when(successes <= 0, 1.0).otherwise(0.0)).when(share >= 1, F.when(successes >= trials, 1.0).otherwise(0.0))
+    return F.when(trials == 0, F.lit(1.0)).otherwise(F.coalesce(p, F.least(F.lit(1.0), 2 * F.least(at_least, at_most))))

@@ -155,3 +155,19 @@ def grouped_quantiles(
     """Exact quantiles of ``value`` per group: ``keys..., n, <names>``."""
     comp = compact_values(df, keys, value)
     return quantiles_of_compact(comp, keys, probs, names, num_partitions)
+
+
+def running_minimum_from_end(df: DataFrame, order: str, value: str) -> DataFrame:
+    """``(order, value)`` with each ``value`` replaced by the least of its own and all later rows.
+
+    ``order`` must be unique. Rows are cut into ranges; each range takes its own running
+    minimum and the least value of the ranges after it, of which there is one row each.
+    """
+    ranges = df.select(order, value).repartitionByRange(_num_partitions(df, None), order)
+    ranges = written(ranges.withColumn("__rl_pid", F.spark_partition_id()), "ranges")
+    later = Window.partitionBy(F.lit(0)).orderBy(F.desc("__rl_pid")).rowsBetween(Window.unboundedPreceding, -1)
+    after = ranges.groupBy("__rl_pid").agg(F.min(value).alias("__rl_least"))
+    after = after.select("__rl_pid", F.min("__rl_least").over(later).alias("__rl_after"))
+    from_end = Window.partitionBy("__rl_pid").orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = ranges.withColumn(value, F.min(value).over(from_end))
+    return own.join(after, "__rl_pid").select(order, F.least(value, "__rl_after").alias(value))

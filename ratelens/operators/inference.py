@@ -56,6 +56,19 @@ def crosstab(df: DataFrame, row: str, column: str) -> DataFrame:
     )
 
 
+def crosstab_wide(df: DataFrame, row: str, column: str) -> DataFrame:
+    """One row per level of ``row`` and one column per level of ``column``, with row counts, 0 where none.
+
+    Rows and columns are sorted. The levels become column names, so they are collected: use :func:`crosstab` for
+    thousands of them. Levels that differ in case alone need a session with ``spark.sql.caseSensitive`` to be written.
+    """
+    cells = df.where(_keys_present(df, [row, column])).groupBy(col(row).alias("row"), col(column).alias("level"))
+    cells = cells.agg(F.count(F.lit(1)).alias("n"))
+    levels = [r.level for r in cells.select("level").distinct().orderBy("level").collect()]
+    counts = [F.sum(F.when(F.col("level") == F.lit(v), F.col("n")).otherwise(0)).alias(str(v)) for v in levels]
+    return cells.groupBy(F.col("row").alias(row)).agg(*(counts or [F.count(F.lit(1)).alias("n")])).orderBy(col(row))
+
+
 def expected_counts(df: DataFrame, row: str, column: str) -> DataFrame:
     """``(row, column, observed, expected)`` with ``expected = row_total * col_total / n``."""
     table = crosstab(df, row, column)

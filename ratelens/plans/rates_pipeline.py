@@ -25,7 +25,7 @@ from ratelens.operators.cleaning import (
 )
 from ratelens.session import shared_dir, work_dir
 from ratelens.sources.store import merge_latest
-from ratelens.sources.tables import DISEASES, POPULATION, RATE_TABLE, read_table
+from ratelens.sources.tables import DISEASES, POPULATION, RATE_TABLE, read_table, table_state
 
 RATE_COLUMNS = (
     "Jurisdiction", "Disease", "County", "Year", "Sex", "Cases",
@@ -40,9 +40,6 @@ AS_OF = dt.datetime(2012, 1, 1)
 def clean_rates(rates: DataFrame, diseases: DataFrame, population: DataFrame) -> DataFrame:
     """Standardize text and missing values, map spellings to canonical names, drop exact repeats.
 
-    Building the plan runs one small job: the distinct text values are
-    standardized and counted so the mapping can be broadcast safely.
-
     Disease becomes the dictionary name whose name or alias equals it ignoring
     case; County becomes the population table's spelling within the same
     Jurisdiction, matched ignoring case after the same standardization; Sex
@@ -123,7 +120,7 @@ def rates_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def rates_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the cleaned rows into the current rate table and return its new version."""
-    table = f"{work_dir(spark, 'rates_current_upsert', folder)}/current"
+    table = f"{work_dir(spark, 'rates_current_upsert', table_state(spark, folder, RATE_TABLE, DISEASES, POPULATION))}/current"
     keyed = clean_rates(*_inputs(spark, folder)).where(
         col("Disease").isNotNull() & col("County").isNotNull() & col("Year").isNotNull() & col("Sex").isNotNull()
     )

@@ -8,10 +8,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.operators import correlation, distribution, grouping, profile
+from ratelens.operators import correlation, distribution, grouping, inference, profile
 from ratelens.plans.exploration import scatter_pairs_of
 from ratelens.plans.rates_pipeline import CELL_KEY, PUBLICATION_ORDER, clean_rates
 from ratelens.session import work_dir
+from ratelens.sources.csv import RATE_EXTRACT_SCHEMA, ingest_rate_files
 from ratelens.sources.store import merge_latest
 from ratelens.sources.tables import (
     DISEASES,
@@ -19,6 +20,7 @@ from ratelens.sources.tables import (
     RATE_TABLE,
     SURVEILLANCE_TABLES,
     read_table,
+    table_state,
 )
 
 # The exploration job's result tables, in the order the analysis draws them.
@@ -39,7 +41,17 @@ EXPLORATION_RESULTS: tuple[tuple[str, Callable[[DataFrame], DataFrame]], ...] =
 )
 
 
-def write_exploration(df: DataFrame, out: str, parallel: int = 4) -> DataFrame:
+#: The two tests that follow the exploration.
+TEST_RESULTS: tuple[tuple[str, Callable[[DataFrame], DataFrame]], ...] = (
+    ("chi_square_sex_disease", lambda df: inference.significance(inference.chi2_independence(df, "Sex", "Disease")).drop("verdict")),
+    ("anova_top_counties", lambda df: inference.anova_top_groups(df, "County", "Rate", 5)),
+)
+ANALYSED_COLUMNS = tuple(name for name, _ in RATE_EXTRACT_SCHEMA)
+
+
+def write_exploration(
+    df: DataFrame, out: str, parallel: int = 4, results: tuple[tuple[str, Callable[[DataFrame], DataFrame]], ...] = EXPLORATION_RESULTS
+) -> DataFrame:
     """Write every exploration result table under ``out`` and return ``(result, n_rows)``.
 
     The result tables are independent jobs, so up to ``parallel`` of them are
@@ -55,15 +67,35 @@ def write_exploration(df: DataFrame, out: str, parallel: int = 4) -> DataFrame:
         return name
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        list(pool.map(write, EXPLORATION_RESULTS))
+        list(pool.map(write, results))
     index = None
-    for name, _ in EXPLORATION_RESULTS:
+    for name, _ in results:
         count = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("n_rows"))
         row = count.select(F.lit(name).alias("result"), "n_rows")
         index = row if index is None else index.unionByName(row)
     return index
 
 
+def analyse_csv(spark: SparkSession, landing: str, out: str) -> DataFrame:
+    """All three analyses of landed rate extracts: exploration, independence test and ANOVA.
+
+    Good lines are typed once and written to ``out/rates``, malformed ones to ``out/quarantine`` with a reason. Each result is a
+    table under ``out/report``; ``out/crosstab`` has the Sex by Disease counts with a column for each disease.
+    Returns ``(result, n_rows, statistic, p_value)`` for every result; only tests have the last two.
+    """
+    rates = ingest_rate_files(spark, landing, out).select(*ANALYSED_COLUMNS)
+    # Spellings that differ in case alone are columns of their own.
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", True)
+    inference.crosstab_wide(exact.read.parquet(f"{out}/rates"), "Sex", "Disease").write.mode("overwrite").parquet(f"{out}/crosstab")
+    index = write_exploration(rates, f"{out}/report", results=EXPLORATION_RESULTS + TEST_RESULTS)
+    chi2, anova = (spark.read.parquet(f"{out}/report/{name}") for name, _ in TEST_RESULTS)
+    tests = chi2.select(F.lit(TEST_RESULTS[0][0]).alias("result"), "statistic", "p_value").unionByName(
+        anova.select(F.lit(TEST_RESULTS[1][0]).alias("result"), F.col("f_statistic").alias("statistic"), "p_value")
+    )
+    return index.join(tests, "result", "left")
+
+
 def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole exploration over the raw rate table, writing each result table."""
     out = work_dir(spark, "exploration_report", folder)
@@ -72,7 +104,7 @@ def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def exploration_report_current(spark: SparkSession, folder: str) -> DataFrame:
     """Build the current rate table, then run the exploration over it."""
-    out = work_dir(spark, "exploration_report_current", folder)
+    out = work_dir(spark, "exploration_report_current", table_state(spark, folder, RATE_TABLE, DISEASES, POPULATION))
     clean = clean_rates(
         read_table(spark, folder, RATE_TABLE),
         read_table(spark, folder, DISEASES),

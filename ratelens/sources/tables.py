@@ -7,6 +7,8 @@ column pruning and filters into the scan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 RATE_TABLE = "disease_rates"
@@ -25,3 +27,16 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def table_state(spark: SparkSession, folder: str, *names: str) -> str:
+    """``folder`` with a digest of the files that the named tables have now.
+
+    Jobs that keep results between runs name their folder by it, so a table that is
+    replaced at the same path starts afresh instead of mixing with rows of the old one.
+    """
+    files = set()
+    for name in names:
+        facts = [f"_metadata.{fact}" for fact in ("file_path", "file_size", "file_modification_time")]
+        files |= set(map(tuple, read_table(spark, folder, name).select(*facts).distinct().collect()))
+    return f"{folder.rstrip('/')}@{hashlib.sha1(repr(sorted(files)).encode()).hexdigest()[:12]}"

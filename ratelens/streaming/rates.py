@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratelens.functions.columns import col
 from ratelens.session import work_dir
-from ratelens.sources.tables import RATE_TABLE, table_path
+from ratelens.sources.tables import RATE_TABLE, table_path, table_state
 from ratelens.streaming.common import epoch_log_writer, latest_from_log, parquet_stream, run_to_completion
 
 SUMMARY_COLUMNS = ("Disease", "n_rows", "n_rate", "mean", "min", "max")
@@ -64,11 +64,11 @@ def run_crosstab(spark: SparkSession, source: str, out: str, files_per_trigger:
 
 def running_rate_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
     """A per-disease summary of published rates kept current while the rate table streams in."""
-    out = work_dir(spark, "running_rate_summary_stream", folder)
+    out = work_dir(spark, "running_rate_summary_stream", table_state(spark, folder, RATE_TABLE))
     return run_rate_summary(spark, table_path(folder, RATE_TABLE), out)
 
 
 def crosstab_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The Sex by Disease row counts maintained incrementally over the streamed rate table."""
-    out = work_dir(spark, "crosstab_stream", folder)
+    out = work_dir(spark, "crosstab_stream", table_state(spark, folder, RATE_TABLE))
     return run_crosstab(spark, table_path(folder, RATE_TABLE), out)
