@@ -15,8 +15,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-#: UTF-8 bytes that are hashed at a time; a longer text makes a slice of its own.
-SLICE_BYTES = 1 << 21
+#: UTF-8 bytes that are hashed at a time. A longer text makes a slice of its own, and is hashed in parts.
+SLICE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -39,14 +39,14 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The base's powers 0 to n, and those of its inverse modulo 2**64."""
     have = _powers.get(0)
     if have is None or len(have[0]) <= n:
-        size = max(n + 1, SLICE_BYTES + 1)
+        size = max(n + 1, 2 * SLICE_BYTES)  # parts run on to the end of a word
         made = []
         for base in (_BASE, pow(_BASE, -1, 1 << 64)):
             factors = np.full(size, base, np.uint64)
             factors[0] = 1
             made.append(np.multiply.accumulate(factors))
         have = (made[0], made[1])
-        if size == SLICE_BYTES + 1:
+        if size == 2 * SLICE_BYTES:
             _powers[0] = have
     return have
 
@@ -82,6 +82,21 @@ def _hash(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(hashes, np.searchsorted(starts, offsets), endings)
 
 
+def _hash_long(data: np.ndarray) -> Words:
+    """The words of one text. Parts of it end at white space, so only a word longer than a part is hashed with more at once."""
+    parts, start = [], 0
+    while start < len(data):
+        end = start + SLICE_BYTES
+        while end < len(data) and not (spaces := np.flatnonzero(_SPACE[data[end : end + SLICE_BYTES]])).size:
+            end += SLICE_BYTES
+        end = min(len(data), end + int(spaces[0])) if end < len(data) else len(data)
+        part = data[start:end]
+        parts.append(_hash(part, np.array([0, len(part)])))
+        start = end
+    hashes, endings = (np.concatenate([getattr(part, name) for part in parts]) for name in ("hashes", "endings"))
+    return Words(hashes, np.array([0, len(hashes)]), endings)
+
+
 def hashed_words(texts: pa.Array) -> Iterator[tuple[int, Words]]:
     """Slices of a text column in order: the number of the first text, and the slice's words. Null texts have none."""
     texts = texts.cast(pa.large_string())
@@ -95,5 +110,6 @@ def hashed_words(texts: pa.Array) -> Iterator[tuple[int, Words]]:
     at = 0
     while at < len(texts):
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
-        yield at, _hash(data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at])
+        held = data[offsets[at] : offsets[end]]
+        yield at, _hash_long(held) if len(held) > SLICE_BYTES else _hash(held, offsets[at : end + 1] - offsets[at])
         at = end
