@@ -159,7 +159,8 @@ def divergences(documents: DataFrame, group_block: int = GROUP_BLOCK, term_block
     kept = totals.where(F.col("documents") >= MIN_DOCUMENTS).select("lang", "term", "lang_n", F.monotonically_increasing_id().alias("number"))
     kept = written(kept, "terms")
     languages = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms"), F.sum("lang_n").alias("lang_total"))
-    languages = languages.withColumn("term_blocks", F.ceil(F.col("n_terms") / term_block))
+    # One row for each language: written, so that Spark knows how small the table is when it plans the joins.
+    languages = written(languages.withColumn("term_blocks", F.ceil(F.col("n_terms") / term_block)), "languages")
 
     used = written(counts.drop("documents").join(kept, ["lang", "term"]), "used-terms")
     groups = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
