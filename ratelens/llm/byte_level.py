@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -68,8 +69,17 @@ def read_vocabulary(path: str) -> Vocabulary:
     )
 
 
+def _pattern(text: str) -> re.Pattern | regex.Pattern:
+    return _SPLIT if _OTHER_LETTERS.search(text) else _SPLIT_LATIN
+
+
 def pre_tokens(text: str) -> list[str]:
-    return (_SPLIT if _OTHER_LETTERS.search(text) else _SPLIT_LATIN).findall(text)
+    return _pattern(text).findall(text)
+
+
+def each_pre_token(text: str) -> Iterator[str]:
+    """The same one at a time, for texts whose list would take much memory."""
+    return (match.group() for match in _pattern(text).finditer(text))
 
 
 def special_splitter(special: dict[str, int]) -> re.Pattern:

@@ -12,7 +12,9 @@ A text is cut into chunks. Each chunk becomes a map from the state before it to
 the state after it and the tokens it emits. The transducer returns to its start
 state wherever a space follows a word, so a map is held as the bytes before the
 first such place, the tokens between the first and the last one, and the bytes
-after it. Maps compose associatively, and a prefix scan joins the chunks.
+after it. Maps compose associatively. A count needs only the last prefix of their
+scan, so its upward sweep joins neighbours level by level, and memory grows with
+the text alone, also if it has no spaces.
 """
 
 from __future__ import annotations
@@ -26,13 +28,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.llm.byte_level import DEFAULT_FILE, pre_tokens, read_vocabulary, special_splitter, tokenizer_file
+from ratelens.llm.byte_level import DEFAULT_FILE, each_pre_token, pre_tokens, read_vocabulary, special_splitter, tokenizer_file
 from ratelens.sources.tables import read_table
 
 CHUNK_CHARS = 1 << 16
 #: Compiled states and remembered pre-tokens; beyond them a worker starts afresh, so its memory stays bounded.
 MAX_STATES = 200_000
 MAX_REMEMBERED = 500_000
+#: Longer pre-tokens are counted each time, as they rarely come back.
+LONG_PIECE = 256
 
 
 class Boundary(NamedTuple):
@@ -57,6 +61,16 @@ class CountingTransducer:
         self._number = {self._states[0]: 0}
         self._next: dict[int, tuple[int, int]] = {}
 
+    def _restart(self, state: int) -> int:
+        """Forget all compiled states but the given one, and return its new number."""
+        boundaries = self._states[state]
+        self._reset()
+        self._adjacent.clear()
+        number = self._number.setdefault(boundaries, len(self._states))
+        if number == len(self._states):
+            self._states.append(boundaries)
+        return number
+
     def _segment(self, piece: bytes) -> list[bytes]:
         parts = [piece[i : i + 1] for i in range(len(piece))]
         while len(parts) > 1:
@@ -106,13 +120,12 @@ class CountingTransducer:
         return number, emitted
 
     def count(self, piece: bytes) -> int:
-        if len(self._states) > MAX_STATES:
-            self._reset()
-            self._adjacent.clear()
         state = tokens = 0
         for byte in piece:
             step = self._next.get(state << 8 | byte)
             if step is None:
+                if len(self._states) > MAX_STATES:
+                    state = self._restart(state)
                 step = self._next[state << 8 | byte] = self._compile(state, byte)
             state, emitted = step
             tokens += emitted
@@ -127,13 +140,11 @@ class ChunkMap(NamedTuple):
     tail: str
 
 
-def prefix_scan(items: list, compose: Callable) -> list:
-    """All prefixes of an associative composition, in a logarithmic number of steps."""
-    step = 1
-    while step < len(items):
-        items = items[:step] + [compose(a, b) for a, b in zip(items, items[step:])]
-        step *= 2
-    return items
+def last_prefix(items: list, compose: Callable) -> object:
+    """The associative composition of all items in order: the upward sweep of a prefix scan, with half as many items a level."""
+    while len(items) > 1:
+        items = [compose(*items[i : i + 2]) if i + 1 < len(items) else items[i] for i in range(0, len(items), 2)]
+    return items[0]
 
 
 class TokenCounter:
@@ -148,7 +159,9 @@ class TokenCounter:
 
         class Remembered(dict):
             def __missing__(self, piece: str) -> int:
-                self[piece] = tokens = counter(piece.encode())
+                tokens = counter(piece.encode())
+                if len(piece) <= LONG_PIECE:
+                    self[piece] = tokens
                 return tokens
 
         self._remembered = Remembered()
@@ -162,7 +175,7 @@ class TokenCounter:
         return self._count_plain(text)
 
     def _count_plain(self, text: str) -> int:
-        return sum(map(self._remembered.__getitem__, pre_tokens(text)))
+        return sum(map(self._remembered.__getitem__, pre_tokens(text) if len(text) <= CHUNK_CHARS else each_pre_token(text)))
 
     def chunk_map(self, chunk: str) -> ChunkMap:
         resets = [i for i in (self._reset_after(chunk, 1), self._reset_before(chunk)) if i]
@@ -186,7 +199,9 @@ class TokenCounter:
 
     def compose(self, a: ChunkMap, b: ChunkMap) -> ChunkMap:
         if a.tokens is None and b.tokens is None:
-            return self.chunk_map(a.head + b.head)
+            if b.head.startswith(" ") and not a.head[-1].isspace():
+                return ChunkMap(a.head, 0, b.head)
+            return ChunkMap(a.head + b.head, None, "")
         if a.tokens is None:
             return ChunkMap(a.head + b.head, b.tokens, b.tail)
         if b.tokens is None:
@@ -199,7 +214,7 @@ class TokenCounter:
         if len(text) <= chunk_chars:
             return self._count(text)
         maps = [self.chunk_map(text[i : i + chunk_chars]) for i in range(0, len(text), chunk_chars)]
-        whole = prefix_scan(maps, self.compose)[-1]
+        whole = last_prefix(maps, self.compose)
         return self._count(whole.head) + (whole.tokens or 0) + self._count(whole.tail)
 
 

@@ -60,6 +60,17 @@ def test_chunks_of_any_length_count_alike(texts):
         assert counter.count(text, 5) == counter.count(text, 64) == counter.count(text)
 
 
+def test_long_texts_without_spaces_count_like_the_library(monkeypatch):
+    """Also when the transducer forgets its states in the middle of a word."""
+    library = tokenizer("byte_bpe_50k.json")
+    counter = token_counts.TokenCounter(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    monkeypatch.setattr(token_counts, "MAX_STATES", 50)
+    rng = random.Random(2)
+    letters = "".join(rng.choices("日本語中文字的一是不", k=3000))
+    for text in (letters, letters + "，" + letters[::-1] + " " + letters, " " * 3000, "a b" * 2000, "".join(rng.choices("etaoin", k=5000))):
+        assert counter.count(text, 256) == len(library.encode(text, add_special_tokens=False).ids)
+
+
 def test_packed_pieces_join_to_the_document(documents, texts):
     library, pieces = tokenizer("word_bpe_49k.json"), {}
     rows = packing.pack_texts(documents).collect()
