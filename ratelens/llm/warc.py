@@ -3,11 +3,13 @@
 The reader takes whole files as partitions, packed to an even size. It parses the
 headers of a record first. Filters on record type and other headers are pushed
 into it, and the payload of a record that fails them, or that is not asked for,
-is skipped without being read.
+is skipped without being read. Files whose names end in ``.gz`` are decompressed as
+they are read; there a skipped payload is decompressed, but not kept.
 """
 
 from __future__ import annotations
 
+import gzip
 import io
 from collections.abc import Iterator, Sequence
 
@@ -94,6 +96,10 @@ def _open_filesystem(path: str):
     return fs.FileSystem.from_uri(path)
 
 
+def _buffered(path: str, raw) -> io.BufferedReader:
+    return io.BufferedReader(gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw, 1 << 20)
+
+
 def _headers(stream) -> dict[str, str]:
     """Header lines up to the empty one, with names in lower case."""
     found = {}
@@ -144,7 +150,7 @@ class WarcReader(DataSourceReader):
     def read(self, partition: Files) -> Iterator[tuple]:
         system, _ = _open_filesystem(self._path)
         for path in partition.paths:
-            with system.open_input_file(path) as raw, io.BufferedReader(raw, 1 << 20) as stream:
+            with system.open_input_file(path) as raw, _buffered(path, raw) as stream:
                 while stream.readline():  # the version line
                     headers = _headers(stream)
                     end = stream.tell() + int(headers["content-length"])
