@@ -19,6 +19,10 @@ is spread instead:
 The ranged rows are written once, each with the number of its range. Positions
 and totals both read that table, so they agree on the ranges whatever Spark
 reuses or recomputes.
+
+Quantiles need exact ranks only near the wanted positions. A sketch of each group
+first brackets them. Values outside the brackets are counted where they are read and
+never shuffled (``values_near_quantiles``).
 """
 
 from __future__ import annotations
@@ -32,6 +36,10 @@ from ratelens.functions.columns import col
 from ratelens.sources.scratch import written
 
 _ALL = "__rl_all"
+#: Rank error of the sketches that bracket quantiles, as a share of the group.
+SKETCH_ERROR = 1 / 2000
+#: How far brackets reach to both sides; ten times the error, so that they hold the exact values.
+BRACKET = 10 * SKETCH_ERROR
 
 
 def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -85,15 +93,42 @@ def positions_within_groups(
     ).drop("__rl_pid", "__rl_cum", "__rl_off")
 
 
+def present_values(df: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """``(keys..., __rl_v)`` with a row for each value; missing values dropped."""
+    rows = df.select(*[col(k) for k in keys], value.cast("double").alias("__rl_v"))
+    return rows.where(F.col("__rl_v").isNotNull() & ~F.isnan("__rl_v"))
+
+
+def _folded(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.groupBy(*[col(k) for k in keys], F.col("__rl_v")).agg(F.count(F.lit(1)).alias("__rl_c"))
+
+
 def compact_values(df: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """Fold equal values per group into ``(keys..., __rl_v, __rl_c)``; missing values dropped."""
-    keys = list(keys)
-    return (
-        df.select(*[col(k) for k in keys], value.cast("double").alias("__rl_v"))
-        .where(F.col("__rl_v").isNotNull() & ~F.isnan("__rl_v"))
-        .groupBy(*[col(k) for k in keys], F.col("__rl_v"))
-        .agg(F.count(F.lit(1)).alias("__rl_c"))
-    )
+    return _folded(present_values(df, keys, value), keys)
+
+
+def values_near_quantiles(values: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Fold ``(keys..., __rl_v)`` like ``compact_values``, but keep apart only values that may be one of the quantiles.
+
+    Any other value counts as the upper end of the bracket below it, or as minus infinity, so ranks
+    inside the brackets stay exact. Groups with fewer values than the sketch can tell apart keep all.
+    ``values`` is read twice.
+    """
+    ends = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-BRACKET, BRACKET)]
+    sketch = F.percentile_approx("__rl_v", ends, round(1 / SKETCH_ERROR)).alias("__rl_ends")
+    large = F.count(F.lit(1)) >= F.lit(1 / SKETCH_ERROR)
+    brackets = values.groupBy(*[col(k) for k in keys]).agg(sketch, large.alias("__rl_large")).where("__rl_large").drop("__rl_large")
+    if keys:
+        # Written first, so that Spark knows its size and need not shuffle the values to join it.
+        values = values.join(written(brackets, "brackets"), list(keys), "left")
+        found = F.col("__rl_ends")
+    else:
+        found = brackets.scalar()
+    v = F.col("__rl_v")
+    near = [F.when(v >= found[2 * i], F.least(v, found[2 * i + 1])).otherwise(float("-inf")) for i in range(len(probs))]
+    nearest = F.greatest(*near) if len(near) > 1 else near[0]
+    return _folded(values.select(*[col(k) for k in keys], F.when(found.isNull(), v).otherwise(nearest).alias("__rl_v")), keys)
 
 
 def quantiles_of_compact(
@@ -153,8 +188,8 @@ def grouped_quantiles(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group: ``keys..., n, <names>``."""
-    comp = compact_values(df, keys, value)
-    return quantiles_of_compact(comp, keys, probs, names, num_partitions)
+    near = values_near_quantiles(present_values(df, keys, value), keys, probs)
+    return quantiles_of_compact(near, keys, probs, names, num_partitions)
 
 
 def running_minimum_from_end(df: DataFrame, order: str, value: str) -> DataFrame:

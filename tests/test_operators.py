@@ -14,6 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ratelens.functions.ranks import grouped_quantiles
 from ratelens.operators import correlation, distribution, grouping, inference, profile
 
 GOLDEN = [
@@ -304,8 +305,6 @@ def test_trend_skips_keys_without_complete_rows(spark):
 
 
 def test_group_quantiles_do_not_depend_on_shuffle_reuse(spark):
-    from ratelens.functions.ranks import grouped_quantiles
-
     rows = spark.range(4000).selectExpr("id % 7 as k", "double(id * 7919 % 4001) as x")
     want = rows.toPandas().groupby("k").x.median().to_dict()
     spark.conf.set("spark.sql.exchange.reuse", "false")
@@ -315,3 +314,29 @@ def test_group_quantiles_do_not_depend_on_shuffle_reuse(spark):
             assert {r.k: r["median"] for r in got} == want
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_quantiles_of_large_groups_are_exact(spark):
+    """Groups large enough for brackets: one with many ties, one with spread values, one hot value, infinities, and a small group."""
+    rng = np.random.default_rng(3)
+    groups = {
+        "ties": rng.integers(0, 7, 30_000).astype(float),
+        "spread": rng.normal(size=50_001),
+        "hot": np.r_[np.zeros(9_000), rng.random(3_000)],
+        "infinite": np.r_[np.full(4_000, -np.inf), rng.random(6_000)],
+        "small": rng.random(11),
+    }
+    frame = pd.DataFrame([(g, v) for g, vs in groups.items() for v in vs], columns=["g", "v"]).sample(frac=1, random_state=1)
+    rows = spark.createDataFrame(frame).repartition(5)
+    probs = [0.0, 0.01, 0.25, 0.5, 0.77, 1.0]
+    names = [f"p{i}" for i in range(len(probs))]
+    found = {r.g: r for r in grouped_quantiles(rows, ["g"], F.col("v"), probs, names).collect()}
+    for g, values in groups.items():
+        values = np.sort(values)
+        at = (len(values) - 1) * np.array(probs)
+        low, high = values[np.floor(at).astype(int)], values[np.ceil(at).astype(int)]
+        with np.errstate(invalid="ignore"):
+            want = np.where(low == high, low, low + (at - np.floor(at)) * (high - low))
+        assert found[g].n == len(values) and found[g][2:] == pytest.approx(tuple(want), rel=1e-12)
+    whole = grouped_quantiles(rows.where("g = 'spread'"), [], F.col("v"), [0.5], ["median"]).first()
+    assert tuple(whole) == (50_001, np.median(groups["spread"]))
