@@ -91,6 +91,37 @@ def anova_checks(df: DataFrame, key: str, value: str, k: int = 5) -> DataFrame:
     return tests[0].unionByName(tests[1]).unionByName(tests[2])
 
 
+def compared_groups(df: DataFrame, key: str, value: str, k: int = 5, alpha: float = 0.05) -> DataFrame:
+    """Welch's t-test of the means of each two of the ``k`` most frequent keys, with Holm's correction for their number.
+
+    ``(<key>_a, <key>_b, mean_diff, t_statistic, df, p_value, p_adjusted, differs)``, the names in lower case. A test is NULL
+    if a group has fewer than two values, or if both are constant; ``differs`` is false then.
+    """
+    constant = F.col("__min") == F.col("__max")
+    error = F.when(F.col("n") > 1, F.when(constant, 0.0).otherwise(F.col("m2") / (F.col("n") - 1) / F.col("n")))
+    groups = top_groups_by_rows(df, key, value, k).select(F.struct(col(key).alias("key"), "n", F.when(F.col("n") > 0, F.col("mean")).alias("mean"), error.alias("error")).alias("a"))
+    # The windows hold one row for each group or pair of groups.
+    others = F.collect_list("a").over(Window.partitionBy(F.lit(0)))
+    pairs = groups.withColumn("others", others).select("a", F.explode("others").alias("b")).where("a.key < b.key")
+    a, b = F.col("a.error"), F.col("b.error")
+    difference = F.col("a.mean") - F.col("b.mean")
+    varied = (a + b) > 0
+    tested = pairs.select(
+        F.col("a.key").alias(f"{key.lower()}_a"),
+        F.col("b.key").alias(f"{key.lower()}_b"),
+        difference.alias("mean_diff"),
+        F.when(varied, difference / F.sqrt(a + b)).alias("t_statistic"),
+        F.when(varied, (a + b) * (a + b) / (a * a / (F.col("a.n") - 1) + b * b / (F.col("b.n") - 1))).alias("df"),
+    )
+    t = F.col("t_statistic")
+    tested = tested.withColumn("p_value", f_sf(t * t, F.lit(1), F.col("df")))
+    order = Window.partitionBy(F.col("p_value").isNull()).orderBy("p_value")
+    left = F.count(F.lit(1)).over(Window.partitionBy(F.col("p_value").isNull())) - F.row_number().over(order) + 1
+    ranked = tested.withColumn("raised", left * F.col("p_value"))
+    adjusted = F.when(F.col("p_value").isNotNull(), F.least(F.lit(1.0), F.max("raised").over(order)))
+    return ranked.withColumn("p_adjusted", adjusted).drop("raised").withColumn("differs", F.coalesce(F.col("p_adjusted") < alpha, F.lit(False)))
+
+
 def with_false_discovery_rate(tested: DataFrame, p_value: str = "p_value", to: str = "q_value") -> DataFrame:
     """Add the Benjamini-Hochberg q-value of every row's ``p_value`` among all rows.
 

@@ -105,7 +105,7 @@ def test_history_does_not_depend_on_batches(spark, scratch):
 def test_history_ends_with_the_current_rates(spark, odd):
     columns = ["Jurisdiction", "Disease", "County", "Year", "Sex", "Cases", "Rate"]
     history = surveillance.rates_history(spark, odd)
-    current = surveillance._current(spark, odd)
+    current = surveillance.current_rate_table(spark, odd)
     last = history.where("valid_to is null").select(columns)
     assert last.exceptAll(current.select(columns)).count() == current.select(columns).exceptAll(last).count() == 0
 
