@@ -63,3 +63,35 @@ def test_groups_without_keys_keep_their_row(spark):
 def test_integers_beyond_64_bits_are_not_lost(spark):
     lines = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(["a,b", "1,2", "99999999999999999999,3"])], "file_name string, line_no bigint, line string")
     assert {r.column: r.spark_type for r in infer_column_types(lines).collect()} == {"a": "DOUBLE", "b": "BIGINT"}
+
+
+def test_turning_points_against_a_search_series_by_series(spark):
+    rng = np.random.default_rng(12)
+    series = {"line": [(y, 0.5 * y) for y in range(2001, 2013)], "one": [(2004, 1.0)], "two": [(2001, 1.0), (2005, 3.0)]}
+    series["tent"] = [(y, -abs(y - 2006) * 0.25) for y in range(2001, 2013)]
+    for i in range(40):
+        years = np.sort(rng.choice(np.arange(2001, 2017), rng.integers(1, 17), replace=False))
+        series[f"s{i}"] = [(int(y), float(0.2 * abs(y - 2008) * (i % 3) + rng.normal() * 0.2)) for y in years]
+
+    def fit(x, y, t):
+        terms = np.c_[np.ones(len(x)), np.minimum(x - t, 0), np.maximum(x - t, 0)]
+        found = np.linalg.lstsq(terms, y, rcond=None)[0]
+        return ((y - terms @ found) ** 2).sum(), found[1], found[2]
+
+    rows = spark.createDataFrame([(k, y, v) for k, points in series.items() for y, v in points], "k string, year int, v double")
+    found = {r.k: tuple(r)[1:] for r in models.turning_points(rows.repartition(3), ["k"], "year", "v").collect()}
+    assert set(found) == set(series) and found["one"] == (1, None, None, None)
+    turned = 0
+    for k, points in series.items():
+        x, y = np.array(points, float).T
+        if len(x) == 1:
+            continue
+        slope, start = np.polyfit(x - x[0], y, 1)
+        straight = ((y - start - slope * (x - x[0])) ** 2).sum()
+        pieces = [(*fit(x, y, t), t) for t in x[3:-3]]
+        want = (len(x), None, slope, slope)
+        if pieces and straight > 1e-12 and min(pieces)[0] < straight * len(x) ** (-2 / len(x)):
+            _, before, after, turn = min(pieces)
+            want, turned = (len(x), turn, before, after), turned + 1
+        assert found[k][:2] == want[:2] and found[k][2:] == pytest.approx(want[2:], rel=1e-6, abs=1e-9), k
+    assert found["tent"] == pytest.approx((12, 2006, 0.25, -0.25)) and 5 < turned < 40
