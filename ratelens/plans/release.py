@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +22,8 @@ BULLETIN_DAY = dt.date(2016, 7, 4)
 #: The usual level comes from these weeks of as many years before: the same week, and two to both sides.
 USUAL_YEARS, USUAL_SPREAD = 5, 2
 SEXES = ("Female", "Male", "Total")
+SEX_BITS = (1, 2, 4)
+ALL_SEXES = sum(SEX_BITS)
 
 
 def gaps_in_reporting(current: DataFrame, population: DataFrame, diseases: DataFrame) -> DataFrame:
@@ -56,34 +59,55 @@ def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return gaps_in_reporting(current_rate_table(spark, folder), read_table(spark, folder, POPULATION), read_table(spark, folder, DISEASES))
 
 
+def _rounds_by_kind() -> list[tuple[int, int, int, int]]:
+    """``(kinds, unknown, sex, round)``: in which round a place's unknown count of a sex comes out.
+
+    Sets of sexes are bits in the order of ``SEXES``. ``unknown`` is the set of a place. ``kinds`` tells for each
+    such set whether no, one or more listed places have it, as digits to base 3. Only a sole unknown count gives itself away,
+    so more than one are alike. No listed place at all leaves the sums of both sexes.
+    """
+    found = []
+    for kinds, digits in enumerate(itertools.product(range(3), repeat=ALL_SEXES)):
+        places = dict(zip(range(ALL_SEXES, 0, -1), digits))
+        left = {unknown: unknown for unknown, n in places.items() if n or not kinds}
+        for turn in itertools.count(1):
+            sole = sum(bit for bit in SEX_BITS if sum(places[u] for u, now in left.items() if now & bit) == 1)
+            new = {u: now if now in SEX_BITS else now & sole for u, now in left.items()}
+            if not any(new.values()):
+                break
+            found += [(kinds, u, bit, turn) for u, bits in new.items() for bit in SEX_BITS if bits & bit]
+            left = {u: now & ~new[u] for u, now in left.items()}
+    return found
+
+
 def recoverable_counts(current: DataFrame, population: DataFrame) -> DataFrame:
     """Suppressed case counts that follow from published ones by subtraction, with the ``round`` in which they do.
 
     Both sexes add up to the total, and the counties of a jurisdiction to its statewide row. A sum with one
     unknown count gives it away, and that count may complete other sums in the next round. Counts without a row are unknown too.
+    Places without any row are only counted, so the work grows with the published rows.
     """
     table = ["Jurisdiction", "Disease", "Year"]
-    cells = current.select(*table, "County", "Sex", F.col("Cases").isNull().alias("suppressed"))
-    # Sums never reach beyond a disease and year of a jurisdiction, so only those with suppressed counts matter.
-    affected = cells.where("suppressed").select(*table).distinct()
-    listed = population.select("Jurisdiction", "Year", "County").where(col("County") != STATEWIDE).distinct().withColumn("listed", F.lit(True))
-    with_sum = listed.select("Jurisdiction", "Year").distinct().select("*", F.lit(STATEWIDE).alias("County"), F.lit(True).alias("listed"))
-    counties = affected.join(listed.unionByName(with_sum), ["Jurisdiction", "Year"]).select(*table, "County", "listed")
-    unlisted = cells.join(affected, table, "left_semi").select(*table, "County", F.lit(False).alias("listed"))
-    counties = counties.unionByName(unlisted).groupBy(*table, "County").agg(F.max("listed").alias("listed"))
-    grid = counties.withColumn("Sex", F.explode(F.array(*map(F.lit, SEXES))))
-    unknown = grid.join(cells, [*table, "County", "Sex"], "left").where("suppressed is null or suppressed")
-    # Both windows below fit this partitioning, so a round shuffles once.
-    unknown = written(unknown.fillna(False, "suppressed").withColumn("found", F.lit(False)), "unknown-counts")
-    of_sexes = F.count(F.lit(1)).over(Window.partitionBy(*table, "County"))
-    of_counties = F.count_if("listed").over(Window.partitionBy(*table, "Sex"))
-    rounds = []
-    while True:
-        left = unknown.where("not found").repartition(*table)
-        unknown = written(left.withColumn("found", (of_sexes == 1) | (F.col("listed") & (of_counties == 1))), "unknown-counts")
-        rounds.append(unknown.where("found and suppressed").select(*table[:2], "County", "Year", "Sex", F.lit(len(rounds) + 1).alias("round")))
-        if unknown.where("found").isEmpty():
-            return reduce(DataFrame.unionByName, rounds)
+    counties = population.select("Jurisdiction", "Year", "County").where(col("County") != STATEWIDE).distinct()
+    with_sum = counties.select("Jurisdiction", "Year").distinct().withColumn("County", F.lit(STATEWIDE))
+    of_year = Window.partitionBy("Jurisdiction", "Year")
+    listed = counties.unionByName(with_sum).withColumn("n_listed", F.count(F.lit(1)).over(of_year))
+    sex = reduce(lambda when, pair: when.when(col("Sex") == pair[0], pair[1]), zip(SEXES, SEX_BITS), F)
+    bits = lambda rule: F.coalesce(F.bit_or(F.when(rule, sex)), F.lit(0))
+    places = current.groupBy(*table, "County").agg(
+        (ALL_SEXES - bits(F.col("Cases").isNotNull())).alias("unknown"), bits(F.col("Cases").isNull()).alias("suppressed")
+    )
+    places = places.join(listed, ["Jurisdiction", "Year", "County"], "left")
+    every = Window.partitionBy(*table)
+    is_listed = F.col("n_listed").isNotNull()
+    n_places = [F.count_if(is_listed & (F.col("unknown") == unknown)).over(every) for unknown in range(1, ALL_SEXES + 1)]
+    n_places[-1] += F.max("n_listed").over(every) - F.count("n_listed").over(every)
+    kinds = sum(F.least(n, F.lit(2)) * 3**i for i, n in enumerate(n_places))
+    hidden = places.withColumn("kinds", F.when(is_listed, kinds).otherwise(0).cast("int")).where("suppressed > 0")
+    rounds = current.sparkSession.createDataFrame(_rounds_by_kind(), "kinds int, unknown int, sex_bit int, round int")
+    found = hidden.join(F.broadcast(rounds), ["kinds", "unknown"]).where(F.col("suppressed").bitwiseAND(F.col("sex_bit")) != 0)
+    name = reduce(lambda when, pair: when.when(F.col("sex_bit") == pair[1], pair[0]), zip(SEXES, SEX_BITS), F)
+    return found.select(*table[:2], "County", "Year", name.alias("Sex"), "round")
 
 
 def suppressed_counts_recoverable(spark: SparkSession, folder: str) -> DataFrame:

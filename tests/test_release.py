@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import time
 
 import numpy as np
 import pytest
@@ -64,6 +65,17 @@ def test_suppressed_counts_follow_by_subtraction(spark):
     assert found == want and max(want.values()) > 1
 
 
+def test_places_without_rows_are_counted_not_listed(spark):
+    counties = 300_000
+    people = spark.range(counties).selectExpr("'J' Jurisdiction", "cast(id as string) County", "2001L Year", "'Total' Sex", "5L Population")
+    cells = [("J", f"d{i}", "0", 2001, s, None if s == "Male" else 7) for i in range(400) for s in release.SEXES]
+    started = time.monotonic()
+    found = release.recoverable_counts(spark.createDataFrame(cells, CELLS), people).collect()
+    assert {(r.Disease, r.County, r.Sex, r.round) for r in found} == {(f"d{i}", "0", "Male", 1) for i in range(400)}
+    # All 360 million places without a row, one by one, take minutes.
+    assert time.monotonic() - started < 60
+
+
 def test_nothing_suppressed_gives_nothing_away(spark):
     current = spark.createDataFrame([("J", "flu", "A", 2001, "Total", 1)], CELLS)
     assert release.recoverable_counts(current, spark.createDataFrame([], PEOPLE)).collect() == []
