@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
-from ratelens.sources.csv import RATE_EXTRACT_SCHEMA, _qualified, number_lines, parse_rate_lines
+from ratelens.sources.csv import RATE_EXTRACT_SCHEMA, _qualified, checked_rate_lines, number_lines, split_checked
 from ratelens.streaming.common import run_to_completion
 
+#: Text that an epoch reads.
+EPOCH_BYTES = 2**30
 INGEST_COLUMNS = ("file_name", "line_no", *[name for name, _ in RATE_EXTRACT_SCHEMA])
 
 
@@ -23,22 +26,31 @@ def _epoch_ingest(spark: SparkSession, base: str, out: str):
         raw = batch.select(
             "line", "__path", "__block", F.monotonically_increasing_id().alias("__row")
         )
-        good, bad = parse_rate_lines(number_lines(raw, base))
-        good.write.mode("overwrite").parquet(f"{out}/rates/epoch={epoch}")
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
+        checked = checked_rate_lines(number_lines(raw, base)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good, bad = split_checked(checked)
+            good.write.mode("overwrite").parquet(f"{out}/rates/epoch={epoch}")
+            bad.write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
+        finally:
+            checked.unpersist()
 
     return apply
 
 
 def run_incremental_ingest(
-    spark: SparkSession, landing: str, out: str, files_per_trigger: int = 8
+    spark: SparkSession, landing: str, out: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Ingest the files that landed under ``landing`` since the last run; return all typed rows."""
+    """Ingest the files that landed under ``landing`` since the last run; return all typed rows.
+
+    An epoch takes files of about ``EPOCH_BYTES``, so many small files need no more epochs than a few
+    large ones; with ``files_per_trigger`` it takes that many files.
+    """
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", EPOCH_BYTES)
     base = _qualified(spark, landing)
     stream = (
         spark.readStream.option("recursiveFileLookup", "true")
         .option("lineSep", "\n")
-        .option("maxFilesPerTrigger", str(files_per_trigger))
+        .option(*limit)
         .text(landing)
         .select(
             F.col("value").alias("line"),

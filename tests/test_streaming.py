@@ -11,6 +11,7 @@ from ratelens.plans.case_reports import current_reports, rates_from_reports
 from ratelens.sources.tables import read_table
 from ratelens.streaming import case_reports as streams
 from ratelens.streaming import rates as rate_streams
+from ratelens.streaming.csv_incremental import quarantined_lines, run_incremental_ingest
 
 
 class Landing:
@@ -106,3 +107,15 @@ def test_alerts_of_several_runs_equal_those_of_one(spark, scratch, report_files)
         landing.land(i, i + 1)
         stepwise = streams.run_outbreak_alerts(spark, src, os.path.join(scratch, "steps"))
     assert sorted(stepwise.collect()) == sorted(streams.run_outbreak_alerts(spark, src, os.path.join(scratch, "once")).collect())
+
+
+def test_small_files_that_wait_share_an_epoch(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    for part in (range(20), range(20, 40)):
+        for i in part:
+            with open(os.path.join(landing, f"{i:02d}.csv"), "w") as file:
+                file.write(f"Disease,Year\nflu,{i}\nflu,odd\n")
+        got = run_incremental_ingest(spark, landing, out)
+    assert sorted(r.Year for r in got.collect()) == list(range(40)) and quarantined_lines(spark, out).count() == 40
+    assert len([name for name in os.listdir(f"{out}/rates") if name.startswith("epoch=")]) == 2
