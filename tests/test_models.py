@@ -44,6 +44,20 @@ def test_anomalies_are_the_outliers_put_in(spark):
     assert (found["c0"], found["c1"], found["c2"]) == ("high", "rate", "rate") and len(found) < 20
 
 
+def test_anomalies_read_their_rows_twice_at_most(spark):
+    rows = [("J", "flu", f"c{i}", 2001, "Total", i, 1000, 1.0) for i in range(50)]
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(n):
+        read.add(1)
+        return n
+
+    cells = spark.createDataFrame(rows, CELLS).withColumn("Cases", counted.asNondeterministic()("Cases"))
+    models.rate_anomalies(cells).collect()
+    assert read.value <= 2 * len(rows)
+
+
 def test_sketched_quartiles_of_small_groups_are_nearest_values(spark):
     rows = spark.createDataFrame([(n, float(i)) for n in range(1, 41) for i in range(n)], "k int, x double")
     for r in approx.approx_quantiles(rows, "k", "x").collect():
