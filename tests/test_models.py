@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratelens.operators import approx, inference, models
+from ratelens.plans.advanced import iterated_outlier_trim_of
 from ratelens.plans.exploration import association_matrix_of
 from ratelens.sources.csv import infer_column_types
 
@@ -58,6 +59,27 @@ def test_anomalies_read_their_rows_twice_at_most(spark):
     assert read.value <= 2 * len(rows)
 
 
+def test_trimming_ranks_the_values_once(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    groups = {"wide": np.round(rng.lognormal(0, 2, 3000), 1), "even": np.arange(50.0), "one": np.array([4.0]), "none": np.array([np.nan])}
+    rows = spark.createDataFrame([(k, float(v)) for k, vs in groups.items() for v in vs] + [(None, 1.0)], "k string, x double")
+    ranked, rank = [], type(rows).repartitionByRange
+    monkeypatch.setattr(type(rows), "repartitionByRange", lambda *args: ranked.append(1) or rank(*args))
+    found = {r.k: tuple(r)[1:] for r in iterated_outlier_trim_of(rows, "k", "x").collect()}
+    assert len(ranked) == 1 and found.pop("none") == (0, 0, 0, None, None, None) and len(found) == 3
+    for key, got in found.items():
+        left, rounds = groups[key], 0
+        while True:
+            q1, q3 = np.quantile(left, [0.25, 0.75])
+            low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+            inside = left[(left >= low) & (left <= high)]
+            if len(inside) == len(left):
+                break
+            left, rounds = inside, rounds + 1
+        assert got == pytest.approx((len(groups[key]), len(left), rounds, low, high, left.mean()))
+    assert found["wide"][2] > 3
+
+
 def test_sketched_quartiles_of_small_groups_are_nearest_values(spark):
     rows = spark.createDataFrame([(n, float(i)) for n in range(1, 41) for i in range(n)], "k int, x double")
     for r in approx.approx_quantiles(rows, "k", "x").collect():
