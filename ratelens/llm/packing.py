@@ -12,6 +12,7 @@ remembered by each Python worker.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.llm.byte_level import tokenizer_file
+from ratelens.llm.remembered import Remembered
 from ratelens.llm.slices import binary_column, slices
 from ratelens.sources.tables import read_table
 
@@ -27,8 +29,8 @@ WORD_FILE = "word_bpe_49k.json"
 CONTEXT = 2048
 END_ID = 1
 BYTES_PER_ID = 4
-#: Pieces whose ids a worker remembers, and those given to the tokenizer at once.
-MAX_REMEMBERED = 50_000
+#: Pieces in a generation of those whose ids a worker remembers, and those given to the tokenizer at once.
+REMEMBERED = 150_000
 PIECES_A_CALL = 500
 
 
@@ -58,23 +60,22 @@ class WordEncoder:
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         if self._ids("A\n'S b2,") != [i for piece in ("a", "'s", "b", "2", ",") for i in self._ids(piece)]:
             raise ValueError(f"{path} does not lower text and drop white space")
-        self._known: dict[str, bytes] = {}
+        self._known = Remembered(REMEMBERED)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _remember(self, pieces: set[str], words: set[str]) -> None:
-        if len(self._known) + len(pieces) + len(words) > MAX_REMEMBERED:
-            self._known.clear()
-        words = [w for w in words if w not in self._known]
-        for word, found in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, "<u4").tobytes()
-        pieces = [p for p in pieces if p not in self._known]
-        lines = [pieces[i : i + PIECES_A_CALL] for i in range(0, len(pieces), PIECES_A_CALL)]
-        for line, found in zip(lines, self._tokenizer.encode_batch(list(map(" ".join, lines)), add_special_tokens=False)):
-            ids = np.array(found.ids, "<u4").tobytes()
-            ends = BYTES_PER_ID * np.searchsorted(found.word_ids, np.arange(len(line)), "right")
-            self._known.update(zip(line, (ids[a:b] for a, b in zip([0, *ends], ends))))
+    def _find(self, new: list[str], words: set[str]) -> Iterator[bytes]:
+        """The ids of ``new``: of ``words`` one by one, of pieces many at a time. One thread does it; Spark keeps the others busy."""
+        found = {w: np.array(self._ids(w), "<u4").tobytes() for w in new if w in words}
+        pieces = [p for p in new if p not in words]
+        for i in range(0, len(pieces), PIECES_A_CALL):
+            line = pieces[i : i + PIECES_A_CALL]
+            encoded = self._tokenizer.encode(" ".join(line), add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4").tobytes()
+            ends = (BYTES_PER_ID * np.searchsorted(np.array(encoded.word_ids), np.arange(len(line)), "right")).tolist()
+            found.update(zip(line, (ids[a:b] for a, b in zip([0, *ends], ends))))
+        return map(found.__getitem__, new)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split, pieces, words = [], set(), set()
@@ -85,7 +86,7 @@ class WordEncoder:
             else:
                 split.append(_PIECES.findall(text.lower()))
                 pieces.update(split[-1])
-        self._remember(pieces, words)
+        self._known.learn(pieces | words, lambda new: self._find(new, words))
         return [b"".join(map(self._known.__getitem__, text)) for text in split]
 
 

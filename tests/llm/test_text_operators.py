@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -83,6 +84,15 @@ def test_packed_pieces_join_to_the_document(documents, texts):
     assert len({r.sequence_id for r in rows}) == len(rows)
 
 
+def test_packing_encodes_known_words_once():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = ["".join(letters) for letters in itertools.product("abcdefghijklmnop", repeat=4)]
+    texts = [" ".join(words[i : i + 1000]) for i in range(0, len(words), 1000)]
+    first = [encoder.encode([text]) for text in texts]
+    encoder._tokenizer = None
+    assert [encoder.encode([text]) for text in texts] == first
+
+
 def test_repeated_words_and_lines(documents, texts):
     for row in quality.judge(quality.with_text_counts(documents)).collect():
         words = WORDS.findall(texts[row.doc_id] or "")
