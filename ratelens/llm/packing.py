@@ -5,8 +5,8 @@ context length first, then one piece for every power of two that is left. Each
 piece is a sequence of its own. Sequences of one length form a bucket, from which
 a trainer draws its batches. So no sequence needs padding or crosses documents.
 
-Tokenizing repeats little work: text between white space is encoded once and
-remembered by each Python worker.
+Tokenizing repeats little work: the distinct words of many texts are looked up
+together, and each Python worker remembers the ids of those in use.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,15 +33,19 @@ BYTES_PER_ID = 4
 #: Pieces in a generation of those whose ids a worker remembers, and those given to the tokenizer at once.
 REMEMBERED = 150_000
 PIECES_A_CALL = 500
+#: Characters of texts whose words are looked up together, each distinct one once.
+SLICE_CHARS = 2_000_000
 
 
 # How these tokenizers split lower-case text, spelled out for letters up to U+012F; they drop white space.
 _LETTERS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\u012f"
 _NUMBERS = "0-9\xb2\xb3\xb9\xbc-\xbe"
-_PIECES = re.compile(
-    f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^\\t-\\r \x85\xa0{_LETTERS}{_NUMBERS}]+"
-)
-_OTHER_LETTERS = re.compile("[^\x00-\u012f]")
+_CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
+_SYMBOLS = f"[^\\t-\\r \x85\xa0{_LETTERS}{_NUMBERS}]+"
+_PIECE = re.compile(f"{_CONTRACTIONS}|[{_LETTERS}]+|[{_NUMBERS}]|{_SYMBOLS}")
+#: All but letters and the white space of ASCII. With spaces around it, only pieces are left between spaces.
+_BETWEEN_LETTERS = f"({_CONTRACTIONS}|[{_NUMBERS}\x85\xa0]|{_SYMBOLS})"
+_OTHER_LETTERS = "[\u0130-\U0010ffff]"
 
 
 class WordEncoder:
@@ -48,46 +53,52 @@ class WordEncoder:
 
     Such tokenizers treat the pieces of a text on their own, so its ids are those
     of its pieces in a row. Text in other scripts, or with something that could
-    be a special token, is cut at spaces only and left to the tokenizer.
+    be a special token, is cut at white space only and left to the tokenizer.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        if self._ids("A\n'S b2,") != [i for piece in ("a", "'s", "b", "2", ",") for i in self._ids(piece)]:
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self._whole_tokenizer = Tokenizer.from_file(path)
+        self._whole_tokenizer.no_truncation()
+        self._whole_tokenizer.no_padding()
+        # Pieces are in lower case and split already, so theirs has the same model and nothing before it.
+        self._tokenizer = Tokenizer(self._whole_tokenizer.model)
+        self._tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        special = [re.escape(t.content) for t in self._whole_tokenizer.get_added_tokens_decoder().values()]
+        self._left_whole = "|".join([*special, _OTHER_LETTERS])
+        if self._ids("A\n'S \xc9b2,") != self._tokenizer.encode("a 's \xe9b 2 ,", add_special_tokens=False).ids:
             raise ValueError(f"{path} does not lower text and drop white space")
         self._known = Remembered(REMEMBERED)
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._whole_tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _find(self, new: list[str], words: set[str]) -> Iterator[bytes]:
-        """The ids of ``new``: of ``words`` one by one, of pieces many at a time. One thread does it; Spark keeps the others busy."""
-        found = {w: np.array(self._ids(w), "<u4").tobytes() for w in new if w in words}
-        pieces = [p for p in new if p not in words]
+    def _find(self, new: list[str]) -> Iterator[bytes]:
+        """The ids of ``new``: of pieces many at a time, of other words one by one. One thread does it; Spark keeps the others busy."""
+        left_whole = re.compile(self._left_whole)
+        pieces = [w for w in new if _PIECE.fullmatch(w) and w == w.lower() and not left_whole.search(w)]
+        found = {}
         for i in range(0, len(pieces), PIECES_A_CALL):
             line = pieces[i : i + PIECES_A_CALL]
             encoded = self._tokenizer.encode(" ".join(line), add_special_tokens=False)
             ids = np.array(encoded.ids, "<u4").tobytes()
             ends = (BYTES_PER_ID * np.searchsorted(np.array(encoded.word_ids), np.arange(len(line)), "right")).tolist()
             found.update(zip(line, (ids[a:b] for a, b in zip([0, *ends], ends))))
-        return map(found.__getitem__, new)
+        return (found[w] if w in found else np.array(self._ids(w), "<u4").tobytes() for w in new)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split, pieces, words = [], set(), set()
-        for text in texts:
-            if _OTHER_LETTERS.search(text) or any(s in text for s in self._special):
-                split.append(text.replace("\n", " ").split(" "))
-                words.update(split[-1])
-            else:
-                split.append(_PIECES.findall(text.lower()))
-                pieces.update(split[-1])
-        self._known.learn(pieces | words, lambda new: self._find(new, words))
-        return [b"".join(map(self._known.__getitem__, text)) for text in split]
+        """Ids of each text. Arrow splits the texts and puts the ids together; Python sees only distinct words."""
+        column = pa.array(texts, pa.string())
+        pieces = pc.replace_substring_regex(pc.utf8_lower(column), _BETWEEN_LETTERS, r" \1 ")
+        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(column, self._left_whole), column, pieces))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._known.learn(distinct, self._find)
+        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", pa.binary())).to_pylist()
 
 
 @lru_cache(maxsize=2)
@@ -105,7 +116,7 @@ def token_bytes(text: Column, path: str | None = None, end_id: int = END_ID) ->
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        return binary_column(ids + end for part in slices(texts) for ids in word_encoder(file).encode(part))
+        return binary_column(ids + end for part in slices(texts, SLICE_CHARS) for ids in word_encoder(file).encode(part))
 
     return encoded.asNondeterministic()(text)
 

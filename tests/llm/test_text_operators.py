@@ -9,11 +9,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ratelens.llm import bpe, chat, fingerprints, language_model, near_duplicates, packing, quality, secrets, token_counts, warc
+from ratelens.llm.remembered import Remembered
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " ", "one", "two words", "a a a a a a", "'s 'll don't\n\n  x", "é²½ 日本語 😀 \x85\xa0", "x<|endoftext|> y", "b" * 3000, "the end. " * 400]
@@ -93,6 +95,31 @@ def test_packing_encodes_known_words_once():
     assert [encoder.encode([text]) for text in texts] == first
 
 
+def test_packing_looks_up_each_distinct_word_once():
+    class Counted(Remembered):
+        lookups = 0
+
+        def __getitem__(self, word):
+            self.lookups += 1
+            return super().__getitem__(word)
+
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder._known = Counted()
+    encoder.encode(["\n".join(["to be or not to be"] * 100)] * 10)
+    assert encoder._known.lookups == 4
+
+
+def test_packing_encodes_like_the_library():
+    """Texts made up for the test, of characters that tokenizers split, lower, compose or drop."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, library = packing.WordEncoder(path), tokenizer("word_bpe_49k.json")
+    parts = [*map(chr, range(0x130)), *"'s 'S 'll 'RE '' '\u2019s <|endoftext|> <|ENDOFTEXT|> </w> \u0130 \u03a3\u03a3 e\u0301 \u0301 \u4e2d\u6587 \U0001f600 \u2003 \u2028".split(" ")]
+    rng = random.Random(7)
+    texts = ["", " ", *parts, *("".join(rng.choices([*parts, *"abcdest'' \n"], k=30)) for _ in range(3000))]
+    texts += ["".join(rng.choices([*parts[:0x130], *"abcdest'' \n" * 9], k=60)) for _ in range(3000)]
+    assert encoder.encode(texts) == [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
 def test_repeated_words_and_lines(documents, texts):
     for row in quality.judge(quality.with_text_counts(documents)).collect():
         words = WORDS.findall(texts[row.doc_id] or "")
